@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quillmark.functions.hashing import seeded_hash
 
@@ -79,7 +80,7 @@ def stratified_split(df: DataFrame, group_cols: list[str], label: str, keys: lis
         for c, q in stratified_quota(cs, test_size).items():
             quota_rows.append((*g, c, q))
     spark = df.sparkSession
-    schema = df.select(*group_cols, label).schema.add("_quota", "bigint")
+    schema = df.select(*group_cols, label).schema.add("_quota", LongType())
     quotas = spark.createDataFrame(quota_rows, schema)
     h = df.withColumn("_h", seeded_hash(seed, *keys))
     ranked = rank_within(h, [*group_cols, label], "_h", keys, "_rank")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quillmark.functions.text import clean_social_text
 from quillmark.operators import naive_bayes as NB
+from quillmark.operators.fitting import sized_for_fit
 from quillmark.operators.sampling import holdout_split, sample_exact
 from quillmark.operators.terms import doc_term_presence, english_stop_words, text_terms
 from quillmark.sources.lines import parse_delimited_corpus, parse_id_text
@@ -150,8 +151,9 @@ def sentiment_logistic(spark: SparkSession, folder: str) -> DataFrame:
     labels = sorted(r[0] for r in train.select("sentiment").distinct().collect())
     pos, neg = labels[-1], labels[0]
     _, (tv, sv) = _vectorise(train, [scoring(spark, folder)])
-    tv = _label_index(tv, pos).persist()
-    model = fit_logistic(tv, tv.count(), LOGREG_C)
+    n = train.count()
+    tv = sized_for_fit(_label_index(tv, pos), n)
+    model = fit_logistic(tv, n, LOGREG_C)
     out = model.transform(sv).select(*KEYS, "id", vector_to_array("probability")[1].alias("probability"))
     tv.unpersist()
     return out.withColumn("prediction", F.when(F.col("probability") >= 0.5, F.lit(pos)).otherwise(F.lit(neg)))
@@ -165,8 +167,9 @@ def _predict_all(train: DataFrame, rows: DataFrame, stop_words) -> DataFrame:
     labels = sorted(r[0] for r in train.select("sentiment").distinct().collect())
     pos, neg = labels[-1], labels[0]
     _, (tv, sv) = _vectorise(train, [rows], stop_words)
-    tv = _label_index(tv, pos).persist()
-    lr = fit_logistic(tv, tv.count(), LOGREG_C)
+    n = train.count()
+    tv = sized_for_fit(_label_index(tv, pos), n)
+    lr = fit_logistic(tv, n, LOGREG_C)
     p_lr = lr.transform(sv).select(*KEYS, F.lit("logreg").alias("model"), F.when(
         vector_to_array("probability")[1] >= 0.5, F.lit(pos)).otherwise(F.lit(neg)).alias("prediction"))
     p_b = _nb_predict(train, rows, "bernoulli", BERNOULLI_ALPHA, False, stop_words).select(
