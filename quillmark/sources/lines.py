@@ -58,6 +58,11 @@ def _literal_text(v):
             .when(v == "None", F.lit(None).cast("string")).otherwise(v))
 
 
+def _numeric_text(v):
+    """Unwrap a numpy scalar repr such as np.float64(0.73) to the number it holds."""
+    return F.regexp_replace(v, r"^\s*(?:np\.|numpy\.)?float(?:16|32|64)?\((.*)\)\s*$", "$1")
+
+
 def parse_trial_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse tuning-log dict literals into (kind, score, params map) rows.
 
@@ -72,10 +77,10 @@ def parse_trial_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "log_name", "line_no",
         F.transform(F.arrays_zip(keys.alias("k"), vals.alias("v")),
                     lambda x: F.struct(x["k"].alias("k"), _literal_text(x["v"]).alias("v"))).alias("kv"))
-    score_text = F.element_at(F.transform(F.filter("kv", lambda x: x["k"] == "score"), lambda x: x["v"]), 1)
+    score_text = F.try_element_at(F.transform(F.filter("kv", lambda x: x["k"] == "score"), lambda x: x["v"]), F.lit(1))
     good = pairs.select(
         "log_name", "line_no",
         F.regexp_extract("log_name", r"^([^_]*)", 1).alias("kind"),
-        score_text.try_cast("double").alias("score"),
+        _numeric_text(score_text).try_cast("double").alias("score"),
         F.map_from_entries(F.filter("kv", lambda x: x["k"] != "score")).alias("params"))
     return good, bad
