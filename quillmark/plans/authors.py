@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.operators import authors as A
+from quillmark.operators.profiles import STYLE_COLUMNS, author_style_profile
+from quillmark.operators.scaling import chi2_ranking, minmax_scale, standard_scale, unpivot
 from quillmark.operators.sampling import stratified_split, undersample
 from quillmark.sources.tables import read_table
 
@@ -64,3 +66,58 @@ def balanced_training(split: DataFrame, seed: int = UNDERSAMPLE_SEED) -> DataFra
 def profile_undersample(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced training authors per axis."""
     return balanced_training(profile_stratified_split(spark, folder))
+
+
+def _profile_long(spark: SparkSession, folder: str) -> DataFrame:
+    prof = author_style_profile(read_table(spark, folder, "comments"))
+    return unpivot(prof, "author", STYLE_COLUMNS)
+
+
+def profile_standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each style-profile feature scaled to mean 0 and population std 1 across authors."""
+    return standard_scale(_profile_long(spark, folder), "author")
+
+
+def profile_minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each style-profile feature scaled to [0, 1] across authors."""
+    return minmax_scale(_profile_long(spark, folder), "author")
+
+
+def profile_chi2_ranking(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The best k profile features per axis by chi-squared score."""
+    scaled = profile_minmax_scale(spark, folder)
+    labels = A.axis_labels_long(flair_axis_labels(spark, folder))
+    return chi2_ranking(scaled, labels.join(scaled.select("author").distinct(), "author", "left_semi"), "author", k)
+
+
+# Reference SQL (DuckDB, tables as views by name).
+PENDING_AUTHORS_SQL = """
+SELECT author_id, name, collection FROM authors
+WHERE bm IS NULL AND comments_indexed
+"""
+
+FLAIR_AXIS_LABELS_SQL = """
+WITH t AS (SELECT author, seen_at, coalesce(flair_text, chr(0)) AS ft FROM author_flairs),
+last AS (SELECT author, max(seen_at) AS seen_at FROM t GROUP BY author),
+latest AS (SELECT t.author, min(ft) AS lo, max(ft) AS hi FROM t JOIN last USING (author, seen_at) GROUP BY t.author),
+codes AS (
+  SELECT author, lo, hi,
+         list_distinct(list_transform(
+           list_filter(regexp_extract_all(lo, '[A-Za-z]+'), lambda w: regexp_full_match(upper(w), '[EI][NS][TF][JP]')),
+           lambda w: upper(w))) AS codes
+  FROM latest)
+SELECT author, codes[1] AS type_code,
+       CAST(substr(codes[1], 1, 1) = 'E' AS INTEGER) AS ei, CAST(substr(codes[1], 2, 1) = 'S' AS INTEGER) AS sn,
+       CAST(substr(codes[1], 3, 1) = 'T' AS INTEGER) AS tf, CAST(substr(codes[1], 4, 1) = 'J' AS INTEGER) AS jp
+FROM codes WHERE lo = hi AND lo <> chr(0) AND len(codes) = 1
+"""
+
+AXIS_MAJORITY_BASELINE_SQL = """
+WITH l AS (""" + FLAIR_AXIS_LABELS_SQL + """),
+long AS (
+  SELECT 'EI' AS axis, ei AS label FROM l UNION ALL SELECT 'SN', sn FROM l
+  UNION ALL SELECT 'TF', tf FROM l UNION ALL SELECT 'JP', jp FROM l)
+SELECT axis, count(*) AS n_authors, sum(label) AS n_class1,
+       100.0 * greatest(sum(label), count(*) - sum(label)) / count(*) AS baseline_pct
+FROM long GROUP BY axis
+"""

@@ -64,3 +64,20 @@ def post_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_author_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median post lengths per author."""
     return P.approx_medians(_comments(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views by name).
+CAPPED_LISTING_COMMENTS_SQL = """
+SELECT comment_id, collection, author, text_body, created_at, seq FROM (
+  SELECT DISTINCT comment_id, collection, author, text_body, created_at,
+         dense_rank() OVER (PARTITION BY author, collection ORDER BY created_at, comment_id) AS seq
+  FROM comments WHERE author IS NOT NULL)
+WHERE seq <= 99
+"""
+
+CONCAT_AUTHOR_POSTS_SQL = """
+WITH p AS (SELECT DISTINCT author, comment_id, created_at, coalesce(text_body, '') AS t
+           FROM comments WHERE author IS NOT NULL)
+SELECT author, count(*) AS n_posts, string_agg(t, ' ' ORDER BY created_at, comment_id) AS text
+FROM p GROUP BY author
+"""

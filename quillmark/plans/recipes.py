@@ -265,3 +265,21 @@ def write_submission(predictions: DataFrame, path: str) -> None:
 
 def check_submission(spark: SparkSession, path: str, min_rows: int) -> dict:
     return validate_submission(spark, path, ["id", "cuisine"], min_rows)
+
+
+# Reference SQL (DuckDB, tables as views by name).
+RECIPE_MIN_INGREDIENTS_SQL = """
+SELECT recipe_id, cuisine, CAST(coalesce(len(ingredients), 0) AS INTEGER) AS num_ingredients
+FROM recipes WHERE cuisine IS NOT NULL AND coalesce(len(ingredients), 0) >= 2
+"""
+
+CUISINE_LABEL_CODES_SQL = """
+SELECT cuisine, CAST(row_number() OVER (ORDER BY cuisine) - 1 AS INTEGER) AS code, count(*) AS n_recipes
+FROM recipes WHERE cuisine IS NOT NULL GROUP BY cuisine
+"""
+
+CUISINE_CLASS_WEIGHTS_SQL = """
+WITH t AS (SELECT cuisine FROM recipes WHERE cuisine IS NOT NULL AND coalesce(len(ingredients), 0) >= 2),
+c AS (SELECT cuisine, count(*) AS n FROM t GROUP BY cuisine)
+SELECT cuisine, n AS n_recipes, (SELECT count(*) FROM t)::DOUBLE / ((SELECT count(*) FROM c) * n) AS weight FROM c
+"""

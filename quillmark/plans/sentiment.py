@@ -212,3 +212,31 @@ def write_prediction_files(predictions: DataFrame, out_dir: str) -> None:
 
 def prediction_file_path(out_dir: str, file_name: str, model: str) -> str:
     return os.path.join(out_dir, f"file_name={file_name}", f"model={model}")
+
+
+# Reference SQL (DuckDB, tables as views by name).
+PARSE_SCORING_LINES_SQL = """
+SELECT file_name, line_no, substr(line, 1, strpos(line, chr(9)) - 1) AS id,
+       substr(line, strpos(line, chr(9)) + 1) AS text
+FROM text_lines WHERE starts_with(file_name, 'unlabelled_') AND strpos(line, chr(9)) > 0
+"""
+
+PARSE_SENTIMENT_CORPUS_SQL = """
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM text_lines
+           WHERE starts_with(file_name, 'labelled_')),
+p AS (SELECT *, strpos(line, '&&&') AS p1 FROM l WHERE NOT regexp_full_match(line, '\\s*')),
+q AS (SELECT *, substr(line, p1 + 3) AS rest FROM p WHERE p1 > 0),
+r AS (SELECT *, strpos(rest, '&&&') AS p2 FROM q)
+SELECT file_name, line_no, substr(line, 1, p1 - 1) AS id, substr(rest, 1, p2 - 1) AS sentiment,
+       substr(rest, p2 + 3) AS text
+FROM r WHERE p2 > 0
+"""
+
+SENTIMENT_HOLDOUT_SPLIT_SQL = """
+WITH c AS (""" + PARSE_SENTIMENT_CORPUS_SQL + """),
+h AS (SELECT file_name, line_no,
+             ('0x' || substr(md5('4242:' || file_name || ':' || CAST(line_no AS VARCHAR)), 1, 8))::BIGINT AS h
+      FROM c),
+r AS (SELECT *, row_number() OVER (ORDER BY h, file_name, line_no) AS rk, count(*) OVER () AS n FROM h)
+SELECT file_name, line_no, CASE WHEN rk <= floor(0.9 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""

@@ -222,3 +222,44 @@ def write_snapshot_csv(df: DataFrame, out_dir: str, run_time: datetime | None =
     path = os.path.join(out_dir, f"news_{ts}.csv")
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path
+
+
+# Reference SQL (DuckDB, tables as views by name).
+FLATTEN_NEWS_ARTICLES_SQL = """
+WITH e AS (SELECT page_id, generate_subscripts(articles, 1) AS i, unnest(articles) AS a FROM news_pages)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position, a.publishedAt AS date, a.source.name AS source,
+       a.author AS author, a.title AS title, a.description AS description, a.url AS url
+FROM e
+"""
+
+DROP_REPEATED_URLS_SQL = """
+WITH f AS (""" + FLATTEN_NEWS_ARTICLES_SQL + """)
+SELECT * EXCLUDE (n) FROM (SELECT *, count(*) OVER (PARTITION BY url) AS n FROM f) WHERE n = 1
+"""
+
+LATEST_LOCATION_TRENDS_SQL = """
+WITH l AS (SELECT DISTINCT ON (woeid) woeid, as_of, trends FROM trends ORDER BY woeid, as_of DESC),
+e AS (SELECT woeid, as_of, generate_subscripts(trends, 1) AS i, unnest(trends) AS t FROM l)
+SELECT woeid, as_of, CAST(i - 1 AS INTEGER) AS position, t.name AS name, t.query AS query,
+       t.tweet_volume AS tweet_volume
+FROM e
+"""
+
+DISTINCT_TWEET_HASHTAGS_SQL = """
+WITH t AS (SELECT DISTINCT ON (tweet_id) tweet_id, entities FROM tweets WHERE lang = 'en'),
+h AS (SELECT DISTINCT tweet_id, lower(x.text) AS tag FROM t, unnest(t.entities.hashtags) AS u(x))
+SELECT tag, count(*) AS n_tweets FROM h WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag
+"""
+
+NEAREST_TREND_LOCATION_SQL = """
+WITH d AS (
+  SELECT p.place_id, l.woeid, l.name,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(l.latitude) - radians(p.latitude)) / 2), 2)
+           + cos(radians(p.latitude)) * cos(radians(l.latitude))
+             * pow(sin((radians(l.longitude) - radians(p.longitude)) / 2), 2)))) AS distance_km
+  FROM places p, trend_locations l
+  WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL)
+SELECT place_id, woeid, name, distance_km FROM d
+QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY distance_km, woeid) = 1
+"""
