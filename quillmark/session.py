@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "quillmark",
-                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g",
+                  checkpoint_fallback: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     AQE re-plans joins at run time from measured stage sizes (so a small
@@ -32,7 +33,18 @@ def build_session(master: str | None = None, app_name: str = "quillmark",
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in conf.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if checkpoint_fallback:
+        use_checkpoint_fallback(spark, checkpoint_fallback)
+    return spark
+
+
+def use_checkpoint_fallback(spark: SparkSession, path: str) -> None:
+    """Use ``path`` for checkpoints only when the session names no folder
+    (local runs and tests); a cluster's own setting always wins."""
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,12 +53,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir`` as the cluster sets it. Raises when
     it is unset: a machine-local folder would not survive executor loss.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 

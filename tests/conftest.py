@@ -33,9 +33,8 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     from quillmark.session import build_session
-    s = build_session("local[4]", app_name="quillmark-tests", shuffle_partitions=4)
+    s = build_session("local[4]", app_name="quillmark-tests", shuffle_partitions=4,
+                      checkpoint_fallback=tempfile.mkdtemp(prefix="quillmark-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quillmark-ckpt-"))
     yield s
     s.stop()
