@@ -165,12 +165,13 @@ def fit_predict_ovr(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
 
 
 def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
-                    C: float = OVO_C, gamma: float = OVO_GAMMA, tol: float = OVO_TOL) -> DataFrame:
+                    C: float = OVO_C, gamma: float = OVO_GAMMA, tol: float = OVO_TOL,
+                    kernel: str = "linear") -> DataFrame:
     """Pairwise linear margin models with balanced class weights and majority
     voting (ties to the alphabetically first cuisine); (recipe_id, prediction)."""
     classes = sorted(r[0] for r in labelled.select("cuisine").distinct().collect())
     w = class_weights(labelled)
-    vec = _vectors(weights.persist(), labelled.select(KEY), "linear", gamma).persist()
+    vec = _vectors(weights.persist(), labelled.select(KEY), "rbf" if kernel == "rbf" else "linear", gamma).persist()
     first = vec.first()
     dim = len(first["features"]) if first is not None else 1
     train = sized_for_fit(_with_all_keys(vec, labelled, dim).join(labelled.select(KEY, "cuisine"), KEY)
