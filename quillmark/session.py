@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -50,11 +51,15 @@ def use_checkpoint_fallback(spark: SparkSession, path: str) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Raises when
-    it is unset: a machine-local folder would not survive executor loss.
+    Taken from ``spark.checkpoint.dir`` as the cluster sets it. On a cluster
+    it must be set (a machine-local folder would not survive executor loss);
+    a local-mode session without one gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session without a setting: a fresh folder of its own.
+        path = tempfile.mkdtemp(prefix="quillmark-checkpoints-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if not sc.getCheckpointDir():
