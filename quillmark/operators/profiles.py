@@ -111,9 +111,11 @@ def capped_comments(comments: DataFrame, n: int = DEFAULT_CAP,
     ranked = (src.select("comment_id", "collection", "author", "text_body", "created_at")
               .withColumn("seq", F.dense_rank().over(w))
               .where(F.col("seq") <= n))
-    return (ranked.dropDuplicates(["author", "collection", "comment_id"])
-            .select("comment_id", "collection", "author", "text_body", "created_at",
-                    F.col("seq").cast("bigint").alias("seq")))
+    # One copy per comment: the lowest-ranked one (deterministic among copies).
+    one = ranked.groupBy("author", "collection", "comment_id").agg(
+        F.min(F.struct("seq", "created_at", "text_body")).alias("c"))
+    return one.select("comment_id", "collection", "author", F.col("c.text_body").alias("text_body"),
+                      F.col("c.created_at").alias("created_at"), F.col("c.seq").cast("bigint").alias("seq"))
 
 
 def listing_rollup(capped: DataFrame, listings: list[str] | None = None,

@@ -6,7 +6,7 @@ under their table names; tests compare it with the DataFrame job.
 
 from __future__ import annotations
 
-from quillmark.plans import authors, profiles, recipes, sentiment, trends
+from quillmark.plans import authors, profiles, recipes, sentiment, trends, trials
 
 ORACLE_SQL = {
     "pending_authors": authors.PENDING_AUTHORS_SQL,
@@ -25,4 +25,6 @@ ORACLE_SQL = {
     "parse_scoring_lines": sentiment.PARSE_SCORING_LINES_SQL,
     "parse_sentiment_corpus": sentiment.PARSE_SENTIMENT_CORPUS_SQL,
     "sentiment_holdout_split": sentiment.SENTIMENT_HOLDOUT_SPLIT_SQL,
+    "trial_summary": trials.TRIAL_SUMMARY_SQL,
+    "top_trials": trials.TOP_TRIALS_SQL,
 }
