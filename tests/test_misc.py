@@ -55,3 +55,37 @@ def test_nearest_location_brute(spark):
         return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
     exp = {pid: min(locs, key=lambda l: (d(la, lo, l[2], l[3]), l[0]))[0] for pid, la, lo in [(1, 52.0, 4.0), (3, -33.9, 151.2)]}
     assert got == exp
+
+
+def _brute_tag(token, lex):
+    import re as _re
+    if token in lex:
+        return lex[token]
+    if token.lower() in lex:
+        return lex[token.lower()]
+    if _re.fullmatch(r"\d+", token):
+        return "CD"
+    if not _re.search(r"\w", token):
+        return "SYM"
+    return "NN"
+
+
+def test_pos_tagging_matches_brute(spark):
+    from quillmark.operators import postag as PT
+    lexicon = spark.createDataFrame(
+        [("The", "DT"), ("the", "DT"), ("cat", "NN"), ("runs", "VBZ"), ("quickly", "RB"),
+         ("I", "PRP"), ("dog", "NN"), ("dog", "VB"), (None, "NN"), ("fast", None)],
+        "form string, tag string")
+    posts = spark.createDataFrame(
+        [(1, "The cat runs quickly!"), (2, "I RUNS 42 times..."), (3, None), (4, ""),
+         (5, "dog, Dog; fast cat-runs 3x")], "id int, text string")
+    lex = PT.lexicon_map(lexicon)
+    got = {(r["id"], r["pos"]): (r["token"], r["tag"])
+           for r in PT.tag_tokens(posts, "id", "text", lex).collect()}
+    plain = {"The": "DT", "the": "DT", "cat": "NN", "runs": "VBZ", "quickly": "RB", "I": "PRP", "dog": "NN"}
+    exp = {}
+    for i, text in [(1, "The cat runs quickly!"), (2, "I RUNS 42 times..."), (5, "dog, Dog; fast cat-runs 3x")]:
+        import re as _re
+        for p, tok in enumerate(_re.findall(r"\w+|[^\w\s]", text)):
+            exp[(i, p)] = (tok, _brute_tag(tok, plain))
+    assert got == exp
