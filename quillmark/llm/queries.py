@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quillmark.llm.labels import held_out
 from quillmark.llm.language_id import fit_language_model, identify_language
 from quillmark.llm.line_dedup import drop_repeated_lines
+from quillmark.llm.main_text import extract_main_text, fit_region_weights
 from quillmark.llm.mixing import mix_sources
+from quillmark.llm.pieces import decode_documents, encode_documents, load_vocabulary
 from quillmark.llm.quality import fit_quality_model, score_quality
 from quillmark.llm.simhash import fingerprint_documents, near_duplicate_classes
 from quillmark.llm.storage import saved
@@ -58,3 +60,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of 50 or more words that an earlier one already has."""
     return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_region_weights(pages))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to the same text."""
+    vocabulary = load_vocabulary()
+    encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return decode_documents(encoded, vocabulary).select("doc_id", "ids", "n_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
