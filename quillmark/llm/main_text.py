@@ -85,7 +85,7 @@ def read_page(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
         at = found.end()
         if not found[2]:
             continue
-        tag = found[2].lower()
+        tag, closed = found[2].lower(), stack[-1]
         if found[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
@@ -106,7 +106,8 @@ def read_page(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
                 article = article or tag in ("article", "main")
                 stack.append((tag, noise or tag in _RAW or _is_noise(tag, found[3], article), article))
         place = located()
-        yield "tag" if tag in _INLINE else "break", tag, place, stack[-1][1], stack[-1][2]
+        _, noise, article = closed if found[1] else stack[-1]
+        yield "tag" if tag in _INLINE else "break", tag, place, noise, article
 
 
 @dataclass(frozen=True)
