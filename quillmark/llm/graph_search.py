@@ -86,7 +86,7 @@ def _best(near: str, keep: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list(near))), asc=False), 1, keep).alias("near")
 
 
-def build_graph(codes: DataFrame, neighbours: int = 40, rounds: int = 12, settled: float = 0.003, seed: int = 1) -> DataFrame:
+def build_graph(codes: DataFrame, neighbours: int = 48, rounds: int = 12, settled: float = 0.001, seed: int = 1) -> DataFrame:
     """(node, near): for every node of ``codes`` its ``neighbours`` best neighbours by cosine, best first.
 
     Nodes first meet in a few random groups of about ``FIRST_MEETING``. Rounds go
@@ -118,7 +118,7 @@ def build_graph(codes: DataFrame, neighbours: int = 40, rounds: int = 12, settle
     return graph
 
 
-def search_graph(queries: DataFrame, graph: DataFrame, codes: DataFrame, width: int = 40) -> DataFrame:
+def search_graph(queries: DataFrame, graph: DataFrame, codes: DataFrame, width: int = 60) -> DataFrame:
     """(query, beam): the ``width`` best nodes that a greedy walk from each node of ``queries`` (query) finds.
 
     Each round scores the neighbours of all nodes in the beam that were not
@@ -151,7 +151,7 @@ def search_graph(queries: DataFrame, graph: DataFrame, codes: DataFrame, width:
                  .withColumn("open", F.array_except("beam.id", "followed")))
 
 
-def nearest_by_graph(vectors: DataFrame, is_query: Column, top: int = 20, neighbours: int = 40, width: int = 40) -> DataFrame:
+def nearest_by_graph(vectors: DataFrame, is_query: Column, top: int = 20, neighbours: int = 48, width: int = 60) -> DataFrame:
     """(query_id, rank, vec_id, score): about the ``top`` nearest rows of each query by inner product.
 
     ``vectors`` has (vec_id, vector), all of one length; ``is_query`` picks the

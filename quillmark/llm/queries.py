@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillmark.llm.exact_search import exact_top
+from quillmark.llm.graph_search import nearest_by_graph
 from quillmark.llm.labels import held_out
 from quillmark.llm.language_id import fit_language_model, identify_language
 from quillmark.llm.line_dedup import drop_repeated_lines
@@ -73,3 +75,15 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = load_vocabulary()
     encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     return decode_documents(encoded, vocabulary).select("doc_id", "ids", "n_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows with the highest whole-number inner product for every twentieth embedding."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return exact_top(vectors, F.col("vec_id") % 20 == 0)
+
+
+def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest rows of every twentieth embedding, found over a neighbour graph."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_by_graph(vectors, F.col("vec_id") % 20 == 0)

@@ -137,3 +137,16 @@ def near_duplicate_classes(prints: DataFrame, radius: int = 2) -> DataFrame:
     grouped = own.join(parts, own["print"] == parts["node"], "left").select("print", "first_id", F.coalesce("component", "print").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return grouped.join(least, "component").select("print", "component_id")
+
+
+def keep_one_of_each(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: the one with the
+    smallest doc_id (null last), and only the first of rows repeated under it."""
+    rows = saved(fingerprint_documents(documents.withColumn("_row", F.monotonically_increasing_id()), shingle, column="_print"))
+    narrow = rows.select("doc_id", "_row", F.col("_print").alias("print"))
+    parts = saved(connected_components(fingerprint_links(narrow, radius)))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    own = narrow.groupBy("print").agg(first)
+    kept = (own.join(parts, own["print"] == parts["node"], "left").groupBy(F.coalesce("component", "print").alias("part"))
+            .agg(F.min("first").alias("first")).select(F.col("first._row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)
