@@ -121,7 +121,7 @@ class RegionWeights:
 def fit_region_weights(pages: DataFrame, sample: int = 2000) -> RegionWeights:
     """Learn the weights from at most ``sample`` pages that mark their article
     with an article or main element (chosen by a hash of page_id). Without any,
-    every word counts 1 and every tag -0.2."""
+    every word counts 1 and every tag -0.1."""
     marked = pages.where("page_id is not null").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     chosen = bounded_sample(marked.select("page_id").distinct(), "page_id", sample)
 
@@ -154,10 +154,10 @@ def main_text(page: str | None, weights: RegionWeights) -> str:
     for kind, value, place, noise, _ in read_page(page or ""):
         if kind == "text":
             words = len(value.split())
-            score = words * (-1.0 if noise else weights.words.get(place, 1.0))
+            score = words * (-0.2 if noise else weights.words.get(place, 1.0))
             parts.append("" if noise else html.unescape(value))
         else:
-            score = weights.tags.get(value, -0.2)
+            score = weights.tags.get(value, -0.1)
             parts.append(" " if kind == "break" else "")
         if total <= 0:
             total, start = 0.0, len(parts) - 1
