@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quillmark.llm.arrays import lower_letters, text_blocks
 from quillmark.llm.labels import bounded_sample
+from quillmark.llm.storage import saved
 
 SLOT_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -166,8 +167,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, calibration: int
     """
     usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
     texts, apart = documents.where("text is not null").select("doc_id", "text"), F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0
-    counts = (texts.where(~apart).join(usable, "doc_id").select("text", "toxic").mapInArrow(_count, "word long, toxic long, plain long, toxic_contexts long, plain_contexts long")
-              .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "plain")), *(F.bit_or(c).alias(c) for c in ("toxic_contexts", "plain_contexts"))).checkpoint())
+    counts = saved(texts.where(~apart).join(usable, "doc_id").select("text", "toxic").mapInArrow(_count, "word long, toxic long, plain long, toxic_contexts long, plain_contexts long")
+                   .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "plain")), *(F.bit_or(c).alias(c) for c in ("toxic_contexts", "plain_contexts"))))
     table, sizes = _table(*likelihood_ratios(counts)), [x / 4 for x in range(4, 25)]
     judged = _mean_ratios(texts.join(F.broadcast(bounded_sample(usable.where(apart), "doc_id", calibration)), "doc_id"), table, sizes, "ratio").toPandas()
     fits = [calibrate(np.array([r[i] for r in judged["ratio"]]), judged["toxic"].to_numpy()) for i in range(len(sizes))]
