@@ -58,14 +58,19 @@ def ngram_counts(posts: DataFrame, key: str, text_col: str, stop_words: list[str
     return g.groupBy(key, "n", "term").agg(F.count(F.lit(1)).alias("count"))
 
 
+VOCABULARY_PARTS = 64
+
+
 def top_vocabulary(counts: DataFrame, key: str, max_features: int = 10000) -> DataFrame:
     """Per n: total count and document frequency, keeping the ``max_features``
-    most frequent terms (ties by term). The rank filter is planned as a
-    per-partition group limit, so each map task ships at most
-    ``max_features`` rows per n."""
+    most frequent terms (ties by term). Each of ``VOCABULARY_PARTS`` hashed
+    parts is ranked first, so the final ranking sees only their best terms."""
     agg = counts.groupBy("n", "term").agg(F.sum("count").alias("total_count"),
-                                          F.countDistinct(key).alias("doc_freq"))
-    w = Window.partitionBy("n").orderBy(F.desc("total_count"), "term")
+                                          F.count(F.lit(1)).alias("doc_freq"))
+    best = [F.desc("total_count"), "term"]
+    part = Window.partitionBy("n", F.pmod(F.xxhash64("term"), F.lit(VOCABULARY_PARTS))).orderBy(*best)
+    w = Window.partitionBy("n").orderBy(*best)
+    agg = agg.withColumn("_place", F.row_number().over(part)).where(F.col("_place") <= max_features).drop("_place")
     return (agg.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_features)
             .select(F.col("n").cast("int"), "term", F.col("total_count").cast("bigint"),
                     F.col("doc_freq").cast("bigint"), F.col("rank").cast("int")))

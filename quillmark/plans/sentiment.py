@@ -53,6 +53,16 @@ def parse_scoring_lines(spark: SparkSession, folder: str) -> DataFrame:
     return scoring(spark, folder)
 
 
+def sentiment_corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the labelled files that are not id, label and text."""
+    return parse_delimited_corpus(read_table(spark, folder, "text_lines"))[1]
+
+
+def scoring_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the unlabelled files that hold no tab."""
+    return parse_id_text(read_table(spark, folder, "text_lines"))[1]
+
+
 def clean_sentiment_text(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned text of labelled and unlabelled rows."""
     rows = corpus(spark, folder).select(*KEYS, "id", "text").unionByName(
@@ -192,7 +202,8 @@ def sentiment_holdout_report(spark: SparkSession, folder: str, train_size: float
                                       .alias("accuracy"), F.count(F.lit(1)).alias("n_test"))
     major = test.groupBy("sentiment").count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
     share = float(major["m"]) / float(major["n"]) if major["n"] else 0.0
-    return acc.withColumn("majority_share", F.lit(share))
+    return acc.select("model", F.lit(train.count()).cast("bigint").alias("n_train"), "n_test", "accuracy",
+                      F.lit(share).alias("majority_share"))
 
 
 def sentiment_train_and_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a local-mode session without one gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: Spark's own path ends in a folder per session, and saved models must outlive one.
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path and sc.master.startswith("local"):
         # A single-machine session without a setting: a fresh folder of its own.
         path = tempfile.mkdtemp(prefix="quillmark-checkpoints-")

@@ -77,10 +77,13 @@ def parse_trial_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "log_name", "line_no",
         F.transform(F.arrays_zip(keys.alias("k"), vals.alias("v")),
                     lambda x: F.struct(x["k"].alias("k"), _literal_text(x["v"]).alias("v"))).alias("kv"))
-    score_text = F.try_element_at(F.transform(F.filter("kv", lambda x: x["k"] == "score"), lambda x: x["v"]), F.lit(1))
+    score_text = F.try_element_at(F.transform(F.filter("kv", lambda x: x["k"] == "score"), lambda x: x["v"]), F.lit(-1))
+    # A repeated key has its last value, as in a Python dict literal.
+    last = F.filter("kv", lambda x, i: (x["k"] != "score")
+                    & ~F.exists(F.slice("kv", i + 2, F.size("kv")), lambda y: y["k"] == x["k"]))
     good = pairs.select(
         "log_name", "line_no",
         F.regexp_extract("log_name", r"^([^_]*)", 1).alias("kind"),
         _numeric_text(score_text).try_cast("double").alias("score"),
-        F.map_from_entries(F.filter("kv", lambda x: x["k"] != "score")).alias("params"))
+        F.map_from_entries(last).alias("params"))
     return good, bad
