@@ -130,9 +130,9 @@ def likelihood_ratios(counts: DataFrame, discount: float = 0.75) -> tuple[DataFr
 def _table(ratios: DataFrame, unseen: float) -> np.ndarray:
     """The ratios in a fixed number of hashed slots; words that share one are averaged by how often they occur."""
     slot = F.shiftrightunsigned("word", 64 - SLOT_BITS).cast("int").alias("slot")
-    rows = ratios.groupBy(slot).agg((F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio")).toPandas()
+    rows = ratios.groupBy(slot).agg((F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio")).toArrow()  # arrays, not a Python object per row
     table = np.full(1 << SLOT_BITS, unseen, np.float32)
-    table[rows["slot"]] = rows["ratio"]
+    table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
     return table
 
 
