@@ -26,6 +26,8 @@ from quillmark.llm.labels import bounded_sample
 from quillmark.llm.storage import saved
 
 SLOT_BITS = 22
+#: Hashed ids that the first, coarse selection of labelled documents tells apart; bounds what it broadcasts.
+ID_SLOTS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(256, 0x100000001B3, np.uint64))
 
@@ -157,6 +159,14 @@ def _mean_ratios(documents: DataFrame, table: np.ndarray, neutral: list[float],
     return documents.select(*kept, "text").mapInArrow(ratio, schema)
 
 
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``texts`` joined with their labels. Documents whose hashed id no label has
+    are left out before the join, so that mostly labelled texts are shuffled."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).cast("int").alias("slot")
+    wanted = F.broadcast(labels.select(slot).distinct())  # ID_SLOTS integers at most
+    return texts.withColumn("slot", slot).join(wanted, "slot", "left_semi").drop("slot").join(labels, "doc_id")
+
+
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, calibration: int = 5000) -> ToxicityModel:
     """Count both models on four fifths of the labelled documents. On the rest,
     of which at most ``calibration`` are used, choose the size up to which a
@@ -167,7 +177,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, calibration: int
     """
     usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
     texts, apart = documents.where("text is not null").select("doc_id", "text"), F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0
-    counts = saved(texts.where(~apart).join(usable, "doc_id").select("text", "toxic").mapInArrow(_count, "word long, toxic long, plain long, toxic_contexts long, plain_contexts long")
+    counts = saved(_labelled(texts.where(~apart), usable.where(~apart)).select("text", "toxic").mapInArrow(_count, "word long, toxic long, plain long, toxic_contexts long, plain_contexts long")
                    .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "plain")), *(F.bit_or(c).alias(c) for c in ("toxic_contexts", "plain_contexts"))))
     table, sizes = _table(*likelihood_ratios(counts)), [x / 4 for x in range(4, 25)]
     judged = _mean_ratios(texts.join(F.broadcast(bounded_sample(usable.where(apart), "doc_id", calibration)), "doc_id"), table, sizes, "ratio").toPandas()
