@@ -13,12 +13,6 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 def sized_for_fit(df: DataFrame, n_rows: int) -> DataFrame:
-    """Re-partition a training set to about ROWS_PER_FIT_PARTITION rows per
-    partition and cache it for the iterations of a fit."""
-    target = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
-    current = df.rdd.getNumPartitions()
-    if target < current:
-        df = df.coalesce(target)
-    elif target > current:
-        df = df.repartition(target)
-    return df.persist()
+    """Spread a training set over partitions of about ROWS_PER_FIT_PARTITION
+    rows and cache it for the iterations of a fit. The rows are still built in parallel."""
+    return df.repartition(max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))).persist()

@@ -5,6 +5,7 @@ encode cuisines, and fit one-vs-rest (RBF, approximated) and one-vs-one
 
 from __future__ import annotations
 
+import os
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,6 +19,7 @@ from quillmark.operators.margins import fit_margin_models, margin
 from quillmark.operators.metrics import classification_report, validate_submission
 from quillmark.operators.sampling import folds, stratified_split
 from quillmark.operators.terms import tfidf_weights
+from quillmark.session import new_output
 from quillmark.sources.tables import read_table
 
 KEY = "recipe_id"
@@ -204,13 +206,21 @@ def _classification_inputs(spark, folder):
     return counts, labelled
 
 
-def recipe_cuisine_classification(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted cuisine of every unlabelled recipe (one-vs-rest, RBF approximation)."""
+def recipe_cuisine_classification(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted cuisine of every unlabelled recipe (one-vs-rest, RBF approximation),
+    also written and checked as submission.csv in ``out_dir`` (a new shared folder by default)."""
     counts, labelled = _classification_inputs(spark, folder)
     weights = fit_tfidf(counts, labelled, sublinear=True, smooth=True, norm="l2")
     unlabelled = _recipes(spark, folder).where(F.col("cuisine").isNull()).select(KEY)
     preds = fit_predict_ovr(labelled, unlabelled, weights)
-    return unlabelled.join(preds, KEY, "left").select(KEY, F.col("prediction").alias("cuisine"))
+    out = unlabelled.join(preds, KEY, "left").select(KEY, F.col("prediction").alias("cuisine")).persist()
+    if rows := out.count():
+        path = os.path.join(out_dir or new_output(spark, "submission"), "submission.csv")
+        write_submission(out, path)
+        found = check_submission(spark, path, rows)
+        if not found["ok"]:
+            raise ValueError(f"{path}: {found['reason']}")
+    return out
 
 
 def cuisine_cross_validation(spark: SparkSession, folder: str, k: int = 3, with_predictions: bool = False):
@@ -260,7 +270,7 @@ def ovo_holdout_accuracy(spark: SparkSession, folder: str, test_size: float = 0.
 
 def write_submission(predictions: DataFrame, path: str) -> None:
     """CSV files with header ``id,cuisine`` under ``path`` (a folder named *.csv)."""
-    (predictions.select(F.col(KEY).alias("id"), "cuisine").write.mode("overwrite")
+    (predictions.select(F.col(KEY).alias("id"), "cuisine").write
      .option("header", True).csv(path))
 
 

@@ -20,6 +20,7 @@ from quillmark.operators import naive_bayes as NB
 from quillmark.operators.fitting import sized_for_fit
 from quillmark.operators.sampling import holdout_split, sample_exact
 from quillmark.operators.terms import doc_term_presence, english_stop_words, text_terms
+from quillmark.session import new_output
 from quillmark.sources.lines import parse_delimited_corpus, parse_id_text
 from quillmark.sources.tables import read_table
 
@@ -107,22 +108,24 @@ def _nb_predict(train: DataFrame, score_rows: DataFrame, kind: str, alpha: float
     train_terms = _presence(train, stop_words, max_n)
     counts = NB.count_terms(train_terms, train.select(*KEYS, "sentiment"), KEYS, "sentiment")
     if model_path:
-        NB.model_table(counts, kind, alpha).write.mode("overwrite").parquet(model_path)
+        NB.model_table(counts, kind, alpha).write.parquet(model_path)
     score_terms = _presence(score_rows, stop_words, max_n)
     preds = NB.predict_grid(counts, score_rows.select(*KEYS), score_terms, KEYS, kind, [alpha], [fit_prior])
     return score_rows.select(*KEYS, "id").join(preds.select(*KEYS, "prediction"), KEYS)
 
 
 def sentiment_bernoulli_nb(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Bernoulli NB (alpha 6.0, uniform prior) fitted on all labelled rows."""
+    """Bernoulli NB (alpha 6.0, uniform prior) fitted on all labelled rows; its
+    term weights are saved to ``model_path`` (a new shared folder by default)."""
     return _nb_predict(corpus(spark, folder), scoring(spark, folder), "bernoulli", BERNOULLI_ALPHA, False,
-                       model_path=model_path)
+                       model_path=model_path or new_output(spark, "bernoulli_nb"))
 
 
 def sentiment_complement_nb(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Complement NB (alpha 8.6, no normalisation) fitted on all labelled rows."""
+    """Complement NB (alpha 8.6, no normalisation) fitted on all labelled rows; its
+    term weights are saved to ``model_path`` (a new shared folder by default)."""
     return _nb_predict(corpus(spark, folder), scoring(spark, folder), "complement", COMPLEMENT_ALPHA, True,
-                       model_path=model_path)
+                       model_path=model_path or new_output(spark, "complement_nb"))
 
 
 def _vectorise(train: DataFrame, rows: list[DataFrame], stop_words=None):
@@ -206,18 +209,21 @@ def sentiment_holdout_report(spark: SparkSession, folder: str, train_size: float
                       F.lit(share).alias("majority_share"))
 
 
-def sentiment_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_train_and_score(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Predictions of the three models, fitted on all labelled rows with English
-    stop words removed, for every line of both unlabelled files."""
+    stop words removed, for every line of both unlabelled files; also written as
+    tab-separated files into ``out_dir`` (a new shared folder by default)."""
     rows = scoring(spark, folder)
     preds = _predict_all(corpus(spark, folder), rows, english_stop_words())
-    return rows.select(*KEYS, "id").join(preds, KEYS).select("file_name", "model", "line_no", "id", "prediction")
+    scored = rows.select(*KEYS, "id").join(preds, KEYS).select("file_name", "model", "line_no", "id", "prediction").persist()
+    write_prediction_files(scored, out_dir or new_output(spark, "predictions"))
+    return scored
 
 
 def write_prediction_files(predictions: DataFrame, out_dir: str) -> None:
     """One tab-separated file set per (input file, model): id and prediction, no header."""
     (predictions.select("file_name", "model", "id", "prediction")
-     .write.mode("overwrite").partitionBy("file_name", "model")
+     .write.partitionBy("file_name", "model")
      .option("sep", "\t").option("header", False).option("quote", "\u0000").csv(out_dir))
 
 

@@ -2,9 +2,9 @@
 place, its latest trends, hashtags of matching English tweets, and news
 articles that mention those tags.
 
-Matching is equi-joins on lower-cased words: a tweet matches a trend when
-the number of the trend's distinct terms found among the tweet's words
-equals the number of terms, so no tweet is ever compared with every trend.
+Matching is equi-joins on lower-cased words: a trend meets only the tweets
+that hold its rarest word, and its other words are checked there, so a common
+word in a trend never pairs it with every tweet.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import words_lower
+from quillmark.session import new_output
 from quillmark.sources.tables import read_table
 
 EARTH_RADIUS_KM = 6371.0
@@ -69,11 +70,9 @@ def latest_trends(trends: DataFrame) -> DataFrame:
 
 
 def trend_terms(trends: DataFrame) -> DataFrame:
-    """(woeid, position, name, term, n_terms): distinct words of each decoded query."""
+    """(woeid, name, terms): distinct words of each decoded query; trends without any are left out."""
     decoded = F.coalesce(F.try_url_decode(F.regexp_replace("query", r"\+", " ")), F.col("query"))
-    t = trends.select("woeid", "position", "name", F.array_distinct(words_lower(decoded)).alias("terms"))
-    t = t.where(F.size("terms") > 0)
-    return t.select("woeid", "position", "name", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+    return trends.select("woeid", "name", F.array_distinct(words_lower(decoded)).alias("terms")).where(F.size("terms") > 0)
 
 
 def english_tweets(tweets: DataFrame) -> DataFrame:
@@ -84,13 +83,12 @@ def english_tweets(tweets: DataFrame) -> DataFrame:
 def trend_tweets(trends: DataFrame, tweets: DataFrame, k: int = TWEETS_PER_TREND) -> DataFrame:
     """(woeid, name, tweet_id, created_at): the k newest English tweets holding
     every term of a trend, per (woeid, trend name)."""
-    terms = trend_terms(trends)
-    tw = english_tweets(tweets).select("tweet_id", "created_at", F.explode(F.array_distinct(words_lower(F.col("text"))))
-                                       .alias("term"))
-    hits = (terms.join(tw, "term")
-            .groupBy("woeid", "position", "name", "n_terms", "tweet_id", "created_at")
-            .agg(F.count(F.lit(1)).alias("found"))
-            .where(F.col("found") == F.col("n_terms"))
+    posts = english_tweets(tweets).select("tweet_id", "created_at", F.array_distinct(words_lower(F.col("text"))).alias("words"))
+    words = posts.select("tweet_id", F.explode("words").alias("term"))
+    spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_posts"))
+    rarest = (trend_terms(trends).select("woeid", "name", "terms", F.explode("terms").alias("term")).join(spread, "term")
+              .groupBy("woeid", "name", "terms").agg(F.min_by("term", F.struct("n_posts", "term")).alias("term")))
+    hits = (rarest.join(words, "term").join(posts, "tweet_id").where(F.size(F.array_except("terms", "words")) == 0)
             .select("woeid", "name", "tweet_id", "created_at").distinct())
     w = Window.partitionBy("woeid", "name").orderBy(F.desc("created_at"), F.desc("tweet_id"))
     return hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
@@ -212,15 +210,18 @@ def news_snapshot(spark: SparkSession, folder: str, place_id: int | None = None)
     return kept.select("date", "source", "author", "title", "description", "url")
 
 
-def trend_news_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return news_snapshot(spark, folder)
+def trend_news_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The snapshot, also written as a dated CSV into ``out_dir`` (a new shared folder by default)."""
+    snapshot = news_snapshot(spark, folder).persist()
+    write_snapshot_csv(snapshot, out_dir or new_output(spark, "news"))
+    return snapshot
 
 
 def write_snapshot_csv(df: DataFrame, out_dir: str, run_time: datetime | None = None) -> str:
     """Write the snapshot as CSV with a header under news_<yyyyMMdd_HHmmss>.csv."""
     ts = (run_time or datetime.now(timezone.utc)).strftime("%Y%m%d_%H%M%S")
     path = os.path.join(out_dir, f"news_{ts}.csv")
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
     return path
 
 

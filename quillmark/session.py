@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def new_output(spark: SparkSession, name: str) -> str:
+    """A path of its own for one run's output: ``outputs/<name>/<unique id>`` under the shared folder."""
+    return scratch_path(spark, "outputs", name, uuid.uuid4().hex)
