@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from quillmark.plans import sentiment, trends
+from quillmark.plans import recipes, sentiment, trends
 
 
 def test_trends_meet_the_newest_tweets_with_all_their_words(spark):
@@ -35,3 +35,9 @@ def test_model_weights_and_predictions_are_written(spark, sf0001, tmp_path):
     expected = sorted((r["id"], r["prediction"]) for r in rows if r["file_name"] == name and r["model"] == "logreg")
     path = sentiment.prediction_file_path(str(tmp_path / "scored"), name, "logreg")
     assert sorted(tuple(r) for r in spark.read.option("sep", "\t").csv(path).collect()) == expected
+
+
+def test_submission_file_passes_its_check(spark, tmp_path):
+    path = str(tmp_path / "submission.csv")
+    recipes.write_submission(spark.createDataFrame([(1, "x"), (2, "y")], "recipe_id long, cuisine string"), path)
+    assert recipes.check_submission(spark, path, 2)["ok"] and not recipes.check_submission(spark, path, 3)["ok"]
