@@ -12,9 +12,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,11 @@ class PieceVocabulary:
     byte_ids: list[int]
     decoded: list[bytes]
 
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        """One encoder for all tasks of a worker, so that what it remembers outlives a task."""
+        return PieceEncoder(self)
+
 
 def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     """Read a byte-pair model with byte fallback; ``path`` defaults to
@@ -66,6 +71,22 @@ def closed_stretches(pieces: list[str]) -> str:
     return f"\n|{SPACE}*{others}*{letters}+|{SPACE}*{others}+|{SPACE}+"
 
 
+class Remembered(dict):
+    """Ids by stretch of text, worked out when first asked for. Long stretches are not kept; a full store starts afresh."""
+
+    def __init__(self, work: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.work, self.most = work, most
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = self.work(stretch)
+        if len(stretch) <= 64:
+            if len(self) >= self.most:
+                self.clear()
+            self[stretch] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes and decodes texts with a vocabulary; remembers the ids of short, closed stretches of text."""
 
@@ -78,9 +99,8 @@ class PieceEncoder:
                 node = node.setdefault(char, {})
             node[""] = piece
         self.stretches = re.compile(closed_stretches([p for p in vocabulary.ids if len(p) > 1]))
-        self.fits = lru_cache(1 << 20)(self._fits)
-        self.known: dict[str, bytes] = {}
-        self.remembered = remembered
+        self.fits = lru_cache(1 << 19)(self._fits)
+        self.known = Remembered(self._ids, remembered)
 
     def _fits(self, left: str, right: str) -> bool:
         """Does the model split the joint text into exactly these two pieces?"""
@@ -96,7 +116,7 @@ class PieceEncoder:
     def segment(self, text: str) -> Iterator[str]:
         """The pieces of a text (characters without a piece stand alone), each as soon as it is settled."""
         back: dict[int, tuple[int, str]] = {0: (-1, "")}
-        fits, longest, settled, size = self.fits, self.longest, 0, len(text)
+        own, fits, longest, settled, size = self.vocabulary.ids, self.fits, self.longest, 0, len(text)
         for at in range(size):
             if at - settled >= 4 * longest:
                 ends = {e for e in back if e >= at}
@@ -107,15 +127,14 @@ class PieceEncoder:
                 settled, back = max(settled, end), {e: x for e, x in back.items() if e >= end}
             if at not in back:
                 continue
-            left, node, end = back[at][1], self.tree, at
-            for char in text[at:at + longest]:
-                end += 1
-                node = node.get(char, {})
-                piece = node.get("") or (char if end == at + 1 else None)
-                if piece and end not in back and fits(left, piece):
-                    back[end] = at, piece
-                if not node:
+            left, node = back[at][1], self.tree
+            if text[at] not in own and at + 1 not in back and fits(left, text[at]):
+                back[at + 1] = at, text[at]
+            for end in range(at, size):
+                if (node := node.get(text[end])) is None:
                     break
+                if "" in node and end + 1 not in back and fits(left, node[""]):
+                    back[end + 1] = at, node[""]
         yield from self._path(back, settled, size)
 
     @staticmethod
@@ -140,17 +159,8 @@ class PieceEncoder:
         """The ids of a text; a leading space is added first, as the model was built with."""
         if not text:
             return np.zeros(0, np.int32)
-        out, known = [], self.known
-        for stretch in self.stretches.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(stretch)
-            if ids is None:
-                ids = self._ids(stretch)
-                if len(stretch) <= 64:
-                    if len(known) >= self.remembered:
-                        known.clear()
-                    known[stretch] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        stretches = self.stretches.findall(SPACE + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the added space."""
@@ -185,7 +195,7 @@ def _map_texts(documents: DataFrame, vocabulary: PieceVocabulary, new: list[str]
     kept = [c for c in documents.columns if c not in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(known.value)
+        encoder = known.value.encoder
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
