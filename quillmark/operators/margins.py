@@ -4,7 +4,8 @@ Each binary model is an MLlib ``LinearSVC`` fitted on a cached training
 set; several fits run concurrently from driver threads, so the cluster
 schedules their jobs side by side. A fitted model is a coefficient vector
 of feature size (model-sized, not data-sized), so scoring computes every
-model's margin with native array expressions in a single pass over the rows.
+model's margin in a single pass over the rows. Features stay sparse, as
+positions and values, whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Concurrent fits submitted from the driver.
@@ -42,8 +46,19 @@ def fit_margin_models(tasks: list[tuple[tuple, DataFrame, float]], max_iter: int
         return list(ex.map(fit, tasks))
 
 
-def margin(features: Column, model: MarginModel) -> Column:
-    """intercept + features . coefficients, with ``features`` an array<double>."""
-    w = F.array(*[F.lit(x) for x in model.coefficients])
-    prods = F.zip_with(features, w, lambda a, b: a * b)
-    return F.aggregate(prods, F.lit(model.intercept), lambda acc, x: acc + x)
+def sparse_vector(at: Column, value: Column, size: int) -> Column:
+    """An MLlib vector with ``value`` at the ascending positions ``at`` and 0 elsewhere."""
+    return F.udf(lambda places, values: Vectors.sparse(size, places, values), VectorUDT())(at, value)
+
+
+def margins(spark: SparkSession, at: Column, value: Column, models: list[MarginModel]) -> Column:
+    """Every model's intercept + features . coefficients, in the order of ``models``, for
+    features given as positions and values."""
+    shared = spark.sparkContext.broadcast((np.array([m.coefficients for m in models]).T, np.array([m.intercept for m in models])))
+
+    @F.pandas_udf("array<double>")
+    def score(places: pd.Series, values: pd.Series) -> pd.Series:
+        coefficients, intercepts = shared.value
+        return pd.Series([v @ coefficients[p] + intercepts for p, v in zip(places, values, strict=True)])
+
+    return score(at, value)

@@ -4,13 +4,12 @@ Kernel models are approximated with landmarks: a bounded set of training
 recipes, picked by seeded hash, whose dot products with every recipe come
 from one join on term (the landmark side has a fixed size, so it is
 broadcast). RBF features are exp(-gamma * |x - l|^2) over those dot
-products; the linear kernel uses gamma * x.l. MLlib's linear SVM then fits
-on these dense, landmark-sized vectors.
+products, and MLlib's linear SVM fits on them. The linear kernel needs no
+landmarks: its features are the sparse term weights themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -54,9 +53,10 @@ def normalize_ingredients(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
                     .alias("text")))
 
 
-def landmark_features(weights: DataFrame, key: str, landmark_keys: DataFrame, kernel: str,
+def landmark_features(weights: DataFrame, keys: DataFrame, key: str, landmark_keys: DataFrame,
                       gamma: float, n_landmarks: int) -> DataFrame:
-    """(key, features) with one kernel value per landmark.
+    """(key, at, value) with one RBF kernel value per landmark for each of ``keys``,
+    those of rows without any term too.
 
     ``weights``: key, term, weight (sparse rows). ``landmark_keys``: the
     landmark rows' keys with an index ``lm`` in 0..n_landmarks-1.
@@ -69,15 +69,23 @@ def landmark_features(weights: DataFrame, key: str, landmark_keys: DataFrame, ke
     lm_sq_arr = F.array(*[F.lit(float(lm_sq.get(i, 0.0))) for i in range(n_landmarks)])
     per = dots.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lm", "dot"))).alias("dm"))
     idx = F.sequence(F.lit(0), F.lit(n_landmarks - 1))
-    if kernel == "rbf":
-        vals = F.transform(idx, lambda i: F.exp(-gamma * (F.col("sq") + lm_sq_arr[i]
-                                                          - 2.0 * F.coalesce(F.col("dm")[i], F.lit(0.0)))))
-    else:
-        vals = F.transform(idx, lambda i: gamma * F.coalesce(F.col("dm")[i], F.lit(0.0)))
-    keys = weights.select(key).distinct()
-    full = keys.join(sq, key, "left").join(per, key, "left").select(
+    vals = F.transform(idx, lambda i: F.exp(-gamma * (F.col("sq") + lm_sq_arr[i]
+                                                      - 2.0 * F.coalesce(F.col("dm")[i], F.lit(0.0)))))
+    full = keys.select(key).join(sq, key, "left").join(per, key, "left").select(
         key, F.coalesce("sq", F.lit(0.0)).alias("sq"), "dm")
-    return full.select(key, array_to_vector(vals).alias("features"))
+    return full.select(key, idx.alias("at"), vals.alias("value"))
+
+
+def term_features(weights: DataFrame, keys: DataFrame, key: str, scale: float) -> tuple[DataFrame, int]:
+    """(key, at, value) with the scaled weight of each of a row's terms, for each of
+    ``keys``, and the number of terms. Terms are numbered in their order."""
+    numbered = weights.select("term").distinct().orderBy("term").rdd.map(lambda r: r[0]).zipWithIndex()
+    places = numbered.toDF("term string, at int").persist()
+    entries = F.array_sort(F.collect_list(F.struct("at", (F.col("weight") * scale).alias("value"))))
+    per = weights.join(places, "term").groupBy(key).agg(entries.alias("e"))
+    return keys.select(key).join(per, key, "left").select(
+        key, F.coalesce("e.at", F.array().cast("array<int>")).alias("at"),
+        F.coalesce("e.value", F.array().cast("array<double>")).alias("value")), places.count()
 
 
 def pick_landmarks(train_keys: DataFrame, key: str, n: int, seed: int) -> DataFrame:

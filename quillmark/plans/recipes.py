@@ -8,14 +8,13 @@ from __future__ import annotations
 import os
 from itertools import combinations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import TERM_RE
 from quillmark.operators import recipes as R
 from quillmark.operators.fitting import sized_for_fit
-from quillmark.operators.margins import fit_margin_models, margin
+from quillmark.operators.margins import fit_margin_models, margins, sparse_vector
 from quillmark.operators.metrics import classification_report, validate_submission
 from quillmark.operators.sampling import folds, stratified_split
 from quillmark.operators.terms import tfidf_weights
@@ -33,8 +32,6 @@ OVO_C = 6.0
 OVO_GAMMA = 1.68
 OVO_TOL = 0.01
 FOLD_SEED = 42
-# Vocabularies up to this size become dense vectors; larger ones use landmarks.
-DENSE_VOCAB_MAX = 50_000
 # Optimiser iterations per margin model.
 SVM_MAX_ITER = 50
 
@@ -107,34 +104,17 @@ def cuisine_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return class_weights(recipe_min_ingredients(spark, folder))
 
 
-def dense_features(weights: DataFrame, vocab_terms: list[str]) -> DataFrame:
-    """(recipe_id, features) as dense vectors over a bounded vocabulary."""
-    items = []
-    for i, t in enumerate(vocab_terms):
-        items += [F.lit(t), F.lit(i)]
-    index = F.create_map(*items)
-    per = (weights.select(KEY, F.element_at(index, F.col("term")).alias("i"), "weight")
-           .groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("i", "weight"))).alias("m")))
-    idx = F.sequence(F.lit(0), F.lit(len(vocab_terms) - 1))
-    return per.select(KEY, array_to_vector(F.transform(idx, lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))))
-                      .alias("features"))
-
-
-def _vectors(weights: DataFrame, train_keys: DataFrame, kernel: str, gamma: float) -> DataFrame:
+def _features(weights: DataFrame, keys: DataFrame, train_keys: DataFrame, kernel: str, gamma: float) -> tuple[DataFrame, int]:
+    """(recipe_id, at, value) for each of ``keys``, and the length of the feature vectors."""
     if kernel == "rbf":
         lms = R.pick_landmarks(train_keys, KEY, N_LANDMARKS, LANDMARK_SEED)
-        return R.landmark_features(weights, KEY, lms, "rbf", gamma, lms.count())
-    terms = [r["term"] for r in weights.select("term").distinct().orderBy("term").limit(DENSE_VOCAB_MAX + 1).collect()]
-    if len(terms) > DENSE_VOCAB_MAX:
-        lms = R.pick_landmarks(train_keys, KEY, N_LANDMARKS, LANDMARK_SEED)
-        return R.landmark_features(weights, KEY, lms, "linear", gamma, lms.count())
-    return dense_features(weights.select(KEY, "term", (F.col("weight") * (gamma ** 0.5)).alias("weight")), terms)
+        size = lms.count()
+        return R.landmark_features(weights, keys, KEY, lms, gamma, size), size
+    return R.term_features(weights, keys, KEY, gamma ** 0.5)
 
 
-def _with_all_keys(vec: DataFrame, keys: DataFrame, dim: int) -> DataFrame:
-    """Recipes with no vocabulary term get a zero vector."""
-    zero = array_to_vector(F.array_repeat(F.lit(0.0), dim))
-    return keys.select(KEY).join(vec, KEY, "left").select(KEY, F.coalesce("features", zero).alias("features"))
+def _both(labelled: DataFrame, to_score: DataFrame) -> DataFrame:
+    return labelled.select(KEY).union(to_score.select(KEY)).distinct()
 
 
 def _argmax_label(scores: list[tuple[str, Column]]) -> Column:
@@ -151,19 +131,17 @@ def fit_predict_ovr(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
     """One-vs-rest RBF-approximating margin models; (recipe_id, prediction),
     the class of the highest margin (ties to the alphabetically first)."""
     classes = sorted(r[0] for r in labelled.select("cuisine").distinct().collect())
-    vec = _vectors(weights.persist(), labelled.select(KEY), "rbf", gamma).persist()
-    first = vec.first()
-    dim = len(first["features"]) if first is not None else 1
+    found, size = _features(weights.persist(), _both(labelled, to_score), labelled, "rbf", gamma)
+    found = found.persist()
     n = labelled.count()
-    train = sized_for_fit(_with_all_keys(vec, labelled, dim).join(labelled.select(KEY, "cuisine"), KEY), n)
+    train = sized_for_fit(found.join(labelled.select(KEY, "cuisine"), KEY)
+                          .select("cuisine", sparse_vector(F.col("at"), F.col("value"), size).alias("features")), n)
     reg = 1.0 / (C * max(n, 1))
     tasks = [((c,), train.select("features", (F.col("cuisine") == c).cast("double").alias("label")), reg)
              for c in classes]
     models = fit_margin_models(tasks, max_iter=SVM_MAX_ITER)
-    scored = _with_all_keys(vec, to_score, dim).select(KEY, vector_to_array("features").alias("f"))
-    pred = scored.select(KEY, _argmax_label([(m.name[0], margin(F.col("f"), m)) for m in models])
-                         .alias("prediction"))
-    return pred
+    scored = found.join(to_score.select(KEY), KEY, "left_semi").select(KEY, margins(found.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
+    return scored.select(KEY, _argmax_label([(m.name[0], F.col("m")[i]) for i, m in enumerate(models)]).alias("prediction"))
 
 
 def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
@@ -173,11 +151,10 @@ def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
     voting (ties to the alphabetically first cuisine); (recipe_id, prediction)."""
     classes = sorted(r[0] for r in labelled.select("cuisine").distinct().collect())
     w = class_weights(labelled)
-    vec = _vectors(weights.persist(), labelled.select(KEY), "rbf" if kernel == "rbf" else "linear", gamma).persist()
-    first = vec.first()
-    dim = len(first["features"]) if first is not None else 1
-    train = sized_for_fit(_with_all_keys(vec, labelled, dim).join(labelled.select(KEY, "cuisine"), KEY)
-                          .join(F.broadcast(w.select("cuisine", "weight")), "cuisine"), labelled.count())
+    found, size = _features(weights.persist(), _both(labelled, to_score), labelled, kernel, gamma)
+    found = found.persist()
+    train = sized_for_fit(found.join(labelled.select(KEY, "cuisine"), KEY).join(F.broadcast(w.select("cuisine", "weight")), "cuisine")
+                          .select("cuisine", "weight", sparse_vector(F.col("at"), F.col("value"), size).alias("features")), labelled.count())
     sums = {r["cuisine"]: r["s"] for r in train.groupBy("cuisine").agg(F.sum("weight").alias("s")).collect()}
     tasks = []
     for a, b in combinations(classes, 2):
@@ -185,10 +162,10 @@ def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
             "features", "weight", (F.col("cuisine") == b).cast("double").alias("label"))
         tasks.append(((a, b), part, 1.0 / (C * (sums[a] + sums[b]))))
     models = fit_margin_models(tasks, max_iter=SVM_MAX_ITER, tol=tol, weight_col="weight")
-    scored = _with_all_keys(vec, to_score, dim).select(KEY, vector_to_array("features").alias("f"))
     if len(classes) == 1:
-        return scored.select(KEY, F.lit(classes[0]).alias("prediction"))
-    winners = [(m.name, margin(F.col("f"), m) > 0) for m in models]
+        return to_score.select(KEY, F.lit(classes[0]).alias("prediction"))
+    scored = found.join(to_score.select(KEY), KEY, "left_semi").select(KEY, margins(found.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
+    winners = [(m.name, F.col("m")[i] > 0) for i, m in enumerate(models)]
     votes = []
     for c in classes:
         terms = [F.when(win, F.lit(1 if b == c else 0)).otherwise(F.lit(1 if a == c else 0))
