@@ -12,15 +12,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
+#: Judged pairs of pieces that an encoder remembers.
+PAIRS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -68,20 +71,24 @@ def closed_stretches(pieces: list[str]) -> str:
         signs |= more
     own = re.escape("".join(sorted(signs)))
     letters, others = rf"[^\W\d_{own}]", rf"(?:(?![\n{SPACE}])[\W\d_{own}])"
-    return f"\n|{SPACE}*{others}*{letters}+|{SPACE}*{others}+|{SPACE}+"
+    return f"{SPACE}*+(?:{letters}++|{others}++{letters}*+)|{SPACE}+|\n"
 
 
 class Remembered(dict):
-    """Ids by stretch of text, worked out when first asked for. Long stretches are not kept; a full store starts afresh."""
+    """Ids by stretch of text, worked out when first asked for. Long stretches are not kept. A full
+    store becomes the older one, from which stretches still in use come back."""
 
     def __init__(self, work: Callable[[str], bytes], most: int):
         super().__init__()
-        self.work, self.most = work, most
+        self.work, self.most, self.older = work, most // 2, {}
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = self.work(stretch)
+        ids = self.older.get(stretch)
+        if ids is None:
+            ids = self.work(stretch)
         if len(stretch) <= 64:
             if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
             self[stretch] = ids
         return ids
@@ -99,9 +106,18 @@ class PieceEncoder:
                 node = node.setdefault(char, {})
             node[""] = piece
         self.stretches = re.compile(closed_stretches([p for p in vocabulary.ids if len(p) > 1]))
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.after: defaultdict[str, dict[str, bool]] = defaultdict(dict)  # does a piece fit behind this one?
+        self.judged = 0
         self.known = Remembered(self._ids, remembered)
 
+    def _judge(self, left: str, right: str) -> bool:
+        if self.judged >= PAIRS:
+            self.after.clear()
+            self.judged = 0
+        self.judged += 1
+        fits = self.after[left][right] = self._fits(left, right)
+        return fits
+
     def _fits(self, left: str, right: str) -> bool:
         """Does the model split the joint text into exactly these two pieces?"""
         parts = [*left, *right]
@@ -113,29 +129,36 @@ class PieceEncoder:
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def segment(self, text: str) -> Iterator[str]:
-        """The pieces of a text (characters without a piece stand alone), each as soon as it is settled."""
+    def segment(self, text: str) -> Iterator[list[str]]:
+        """The pieces of a text (characters without a piece stand alone), in runs that come as soon as they are settled."""
         back: dict[int, tuple[int, str]] = {0: (-1, "")}
-        own, fits, longest, settled, size = self.vocabulary.ids, self.fits, self.longest, 0, len(text)
+        own, longest, settled, size = self.vocabulary.ids, self.longest, 0, len(text)
         for at in range(size):
+            if size in back:  # a boundary has one path at most, so nothing can change the last one's
+                break
             if at - settled >= 4 * longest:
                 ends = {e for e in back if e >= at}
                 while len(ends) > 1:
                     last = max(ends)
                     ends = ends - {last} | {back[last][0]}
-                yield from self._path(back, settled, end := ends.pop())
+                yield self._path(back, settled, end := ends.pop())
                 settled, back = max(settled, end), {e: x for e, x in back.items() if e >= end}
             if at not in back:
                 continue
             left, node = back[at][1], self.tree
-            if text[at] not in own and at + 1 not in back and fits(left, text[at]):
+            after = self.after[left]
+            if text[at] not in own and at + 1 not in back and self._judge(left, text[at]):
                 back[at + 1] = at, text[at]
-            for end in range(at, size):
-                if (node := node.get(text[end])) is None:
+            for end, char in enumerate(text[at:at + longest], at + 1):
+                if (node := node.get(char)) is None:
                     break
-                if "" in node and end + 1 not in back and fits(left, node[""]):
-                    back[end + 1] = at, node[""]
-        yield from self._path(back, settled, size)
+                if "" in node and end not in back:
+                    piece = node[""]
+                    if (fits := after.get(piece)) is None:
+                        fits = self._judge(left, piece)
+                    if fits:
+                        back[end] = at, piece
+        yield self._path(back, settled, size)
 
     @staticmethod
     def _path(back: dict[int, tuple[int, str]], start: int, end: int) -> list[str]:
@@ -148,11 +171,12 @@ class PieceEncoder:
 
     def _ids(self, text: str) -> bytes:
         own, ids = self.vocabulary.ids, array("i")
-        for piece in self.segment(text):
-            if piece in own:
-                ids.append(own[piece])
-            else:
-                ids.extend(self.vocabulary.byte_ids[b] for b in piece.encode())
+        for pieces in self.segment(text):
+            for piece in pieces:
+                if piece in own:
+                    ids.append(own[piece])
+                else:
+                    ids.extend(self.vocabulary.byte_ids[b] for b in piece.encode())
         return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
