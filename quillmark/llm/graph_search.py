@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, over a neighbour graph.
 
 NN-descent builds the graph: a neighbour of a neighbour is probably a
-neighbour. Every node sends its vector to the nodes it is linked with, those
+neighbour. It starts from a few random neighbours, as many per node in a large
+table as in a small one. Every node sends its vector to the nodes it is linked with, those
 who meet there compare, and each keeps the best it has met, round after round.
 A query then walks the graph greedily from its own node: it scores the
 neighbours of the best nodes it knows until they bring nothing better.
@@ -26,7 +27,8 @@ from quillmark.llm.vectors import best_per_query, usable
 
 #: Nodes compared with each other at one meeting point; larger meetings are split at random.
 MEETING = 96
-FIRST_MEETING = 4096
+#: Random groups that each node joins at the start. One would leave the groups without links between them.
+STARTS = 4
 
 
 def _codes(nodes: DataFrame) -> DataFrame:
@@ -89,32 +91,32 @@ def _best(near: str, keep: int) -> Column:
 def build_graph(codes: DataFrame, neighbours: int = 48, rounds: int = 12, settled: float = 0.001, seed: int = 1) -> DataFrame:
     """(node, near): for every node of ``codes`` its ``neighbours`` best neighbours by cosine, best first.
 
-    Nodes first meet in a few random groups of about ``FIRST_MEETING``. Rounds go
-    on until they raise the summed similarity by less than ``settled``, or for
-    ``rounds`` at most.
+    Nodes first meet in ``STARTS`` random groups of about half as many members as
+    they keep neighbours. Rounds go on until they find no further neighbours and
+    raise the summed similarity by less than ``settled``, or for ``rounds`` at most.
     """
     total = codes.count()
     member = F.struct("node", "code", "floor")
 
     def meeting(i: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed + i), "node"), F.lit(total // FIRST_MEETING + 1))
+        return F.pmod(F.xxhash64(F.lit(seed + i), "node"), F.lit(total // max(neighbours // 2, 2) + 1))
 
     opened = codes.withColumn("floor", F.lit(float("-inf")))
-    starts = [_meet(opened.groupBy(meeting(i).alias("at")).agg(F.collect_list(member).alias("members")), neighbours // 2) for i in range(4)]
+    starts = [_meet(opened.groupBy(meeting(i).alias("at")).agg(F.collect_list(member).alias("members")), neighbours // 2) for i in range(STARTS)]
     graph = saved(reduce(DataFrame.unionByName, starts).groupBy("node").agg(_best("near", neighbours)))
-    reached = 0.0
+    held, reached = 0, 0.0
     for i in range(rounds):
-        summed = graph.agg(F.sum(F.aggregate("near", F.lit(0.0), lambda s, x: s + x["score"]))).first()[0] or 0.0
-        if summed - reached <= settled * abs(summed):
+        count, summed = graph.agg(F.sum(F.size("near")), F.sum(F.aggregate("near", F.lit(0.0), lambda s, x: s + x["score"]))).first()
+        if not count or count <= held and summed - reached <= settled * abs(summed):
             break
-        reached = summed
+        held, reached = count, summed
         links = graph.select("node", F.explode("near.id").alias("at"))
         links = links.union(links.select("at", "node")).distinct()
         crowds = links.groupBy("at").agg(F.floor(F.count("*") / MEETING).alias("extra"))
         placed = links.join(crowds, "at").withColumn("table", F.pmod(F.xxhash64(F.lit(i), "node", "at"), F.col("extra") + 1))
         floors = graph.select("node", F.when(F.size("near") >= neighbours, F.element_at("near", -1)["score"].cast("double")).otherwise(float("-inf")).alias("floor"))
         groups = placed.join(codes.select("node", "code").join(floors, "node"), "node").groupBy("at", "table").agg(F.collect_list(member).alias("members"))
-        graph = saved(graph.unionByName(_meet(groups, neighbours // 2)).groupBy("node").agg(_best("near", neighbours)))
+        graph = saved(graph.unionByName(_meet(groups, max(neighbours // 4, 2))).groupBy("node").agg(_best("near", neighbours)))
     return graph
 
 

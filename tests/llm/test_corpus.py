@@ -128,6 +128,20 @@ def test_graph_search_finds_the_nearest(spark):
     assert len(got) == 5 * len(asked) and hits >= 0.9 * 5 * len(asked)
 
 
+def test_graph_grows_from_few_random_neighbours(spark):
+    matrix = np.random.default_rng(9).normal(0, 0.3, (3000, 12))
+    codes = graph_search._codes(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "node long, vector array<double>")).persist()
+    unit = matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    cosine = unit @ unit.T - 2 * np.eye(len(unit))
+    nearest = np.argsort(-cosine, axis=1)[:, :10]
+
+    def recall(rounds: int) -> float:
+        near = {r["node"]: {x["id"] for x in r["near"]} for r in graph_search.build_graph(codes, neighbours=20, rounds=rounds).collect()}
+        return float(np.mean([len(near[i] & set(best)) / 10 for i, best in enumerate(nearest.tolist())]))
+
+    assert recall(0) < 0.05 and recall(12) > 0.9
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     import os
 
