@@ -6,6 +6,7 @@ encode cuisines, and fit one-vs-rest (RBF, approximated) and one-vs-one
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,11 +145,18 @@ def fit_predict_ovr(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
     return scored.select(KEY, _argmax_label([(m.name[0], F.col("m")[i]) for i, m in enumerate(models)]).alias("prediction"))
 
 
-def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
-                    C: float = OVO_C, gamma: float = OVO_GAMMA, tol: float = OVO_TOL,
-                    kernel: str = "linear") -> DataFrame:
-    """Pairwise linear margin models with balanced class weights and majority
-    voting (ties to the alphabetically first cuisine); (recipe_id, prediction)."""
+@dataclass(frozen=True)
+class PairwiseInputs:
+    """Features of one kernel and gamma, shared by every pairwise fit on them."""
+
+    classes: list[str]
+    weight_sums: dict[str, float]
+    train: DataFrame
+    to_score: DataFrame
+
+
+def pairwise_inputs(labelled: DataFrame, to_score: DataFrame, weights: DataFrame, gamma: float, kernel: str) -> PairwiseInputs:
+    """Build the features of the labelled recipes, with balanced class weights, and of those to score."""
     classes = sorted(r[0] for r in labelled.select("cuisine").distinct().collect())
     w = class_weights(labelled)
     found, size = _features(weights.persist(), _both(labelled, to_score), labelled, kernel, gamma)
@@ -156,6 +164,13 @@ def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
     train = sized_for_fit(found.join(labelled.select(KEY, "cuisine"), KEY).join(F.broadcast(w.select("cuisine", "weight")), "cuisine")
                           .select("cuisine", "weight", sparse_vector(F.col("at"), F.col("value"), size).alias("features")), labelled.count())
     sums = {r["cuisine"]: r["s"] for r in train.groupBy("cuisine").agg(F.sum("weight").alias("s")).collect()}
+    return PairwiseInputs(classes, sums, train, found.join(to_score.select(KEY), KEY, "left_semi"))
+
+
+def predict_pairwise(inputs: PairwiseInputs, C: float, tol: float) -> DataFrame:
+    """Pairwise linear margin models and majority voting (ties to the
+    alphabetically first cuisine); (recipe_id, prediction)."""
+    classes, sums, train = inputs.classes, inputs.weight_sums, inputs.train
     tasks = []
     for a, b in combinations(classes, 2):
         part = train.where(F.col("cuisine").isin(a, b)).select(
@@ -163,8 +178,8 @@ def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
         tasks.append(((a, b), part, 1.0 / (C * (sums[a] + sums[b]))))
     models = fit_margin_models(tasks, max_iter=SVM_MAX_ITER, tol=tol, weight_col="weight")
     if len(classes) == 1:
-        return to_score.select(KEY, F.lit(classes[0]).alias("prediction"))
-    scored = found.join(to_score.select(KEY), KEY, "left_semi").select(KEY, margins(found.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
+        return inputs.to_score.select(KEY, F.lit(classes[0]).alias("prediction"))
+    scored = inputs.to_score.select(KEY, margins(train.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
     winners = [(m.name, F.col("m")[i] > 0) for i, m in enumerate(models)]
     votes = []
     for c in classes:
@@ -177,6 +192,13 @@ def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
     return scored.select(KEY, _argmax_label(votes).alias("prediction"))
 
 
+def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
+                    C: float = OVO_C, gamma: float = OVO_GAMMA, tol: float = OVO_TOL,
+                    kernel: str = "linear") -> DataFrame:
+    """Pairwise models of one setting with balanced class weights; (recipe_id, prediction)."""
+    return predict_pairwise(pairwise_inputs(labelled, to_score, weights, gamma, kernel), C, tol)
+
+
 def _classification_inputs(spark, folder):
     counts = term_counts(normalized(spark, folder))
     labelled = recipe_min_ingredients(spark, folder).select(KEY, "cuisine")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quillmark.operators.margins import MarginModel, margins, sparse_vector
 from quillmark.operators.recipes import landmark_features, term_features
+from quillmark.plans import recipes, tuning
 
 WEIGHTS = [(1, "oil", 0.6), (1, "rice", 0.8), (2, "rice", 1.0), (3, "salt", 1.0)]
 
@@ -37,3 +38,14 @@ def test_term_features_and_margins(spark):
     assert np.allclose(got[1]["m"], [0.5 + 1.2 + 3.2, -1.6])
     assert np.allclose(got[4]["m"], [0.5, 0.0])
     assert got[3]["v"].toArray().tolist() == [0.0, 0.0, 2.0]
+
+
+def test_svm_grid_scores_every_setting_on_shared_features(spark, sf0001, tmp_path, monkeypatch):
+    built, build = [], recipes._features
+    monkeypatch.setattr(recipes, "_features", lambda *a: built.append(a[3]) or build(*a))
+    # The fits take hours over the whole grid; a constant stands for their predictions.
+    monkeypatch.setattr(recipes, "predict_pairwise", lambda inputs, C, tol: inputs.to_score.select("recipe_id", F.lit(inputs.classes[0]).alias("prediction")))
+    rows = tuning.recipe_svm_grid_search(spark, sf0001, str(tmp_path / "log")).collect()
+    tried = {(r["kernel"], r["C"], r["tol"]) for r in rows}
+    assert len(tried) == len(rows) == 155 and sorted(built) == ["poly", "rbf"]
+    assert {("rbf", 47.0, 0.0048), ("rbf", 99.0, 0.005), ("poly", 6.0, 0.0098), ("poly", 96.0, 0.01)} <= tried
