@@ -20,9 +20,12 @@ from quillmark.sources.tables import read_table
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts."""
+    """Keep the documents that the quality classifier accepts, or all when no label could teach it."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id", 4, 2))
-    return score_quality(docs, fit_quality_model(docs, labels), "_quality").where("_quality >= 0.7").drop("_quality")
+    model = fit_quality_model(docs, labels)
+    if not model.informed:
+        return docs
+    return score_quality(docs, model, "_quality").where("_quality >= 0.7").drop("_quality")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

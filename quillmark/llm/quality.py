@@ -69,6 +69,11 @@ class PassageModel:
     scale: np.ndarray
     parts: dict[str, np.ndarray]
 
+    @property
+    def informed(self) -> bool:
+        """Whether any labelled document has taught the model."""
+        return any(np.any(part) for part in self.parts.values())
+
     def attend(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's encoding and its unnormalised attention weight."""
         p = self.parts

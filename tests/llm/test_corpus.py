@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quillmark.llm import graph_search, language_id, line_dedup, main_text, mixing, quality, simhash, toxicity
 from quillmark.llm.components import connected_components
 from quillmark.llm.exact_search import exact_top
@@ -187,6 +188,13 @@ def test_classifiers_on_held_out_texts(spark):
     assert {r["score"] for r in nothing.collect()} == {0.5}
 
 
+def test_no_document_is_dropped_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(i, words(random.Random(i), 50), "a") for i in range(6)], DOCS)
+    for name, rows in {"empty": [], "null": [(1, None), (None, 1)], "elsewhere": [(i, 1) for i in range(100, 120)]}.items():
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert corpus_pipeline.drop_poor_documents(spark, docs, str(tmp_path / name)).count() == 6
+
+
 def test_codewords_stay_apart():
     for classes in (2, 4, 5, 12):
         code = language_id.codewords(classes).astype(int)
