@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillmark.llm.ball_search import rank_documents
 from quillmark.llm.exact_search import exact_top
 from quillmark.llm.graph_search import nearest_by_graph
 from quillmark.llm.labels import held_out
@@ -87,3 +88,8 @@ def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """About the 20 nearest rows of every twentieth embedding, found over a neighbour graph."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest_by_graph(vectors, F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best by their shared terms."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
