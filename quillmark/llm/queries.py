@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.llm.ball_search import rank_documents
+from quillmark.llm.byte_pairs import decode_bytes, encode_bytes, load_tokenizer
 from quillmark.llm.exact_search import exact_top
 from quillmark.llm.graph_search import nearest_by_graph
 from quillmark.llm.labels import held_out
@@ -93,3 +94,13 @@ def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark text best by their shared terms."""
     return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text they decode to."""
+    tokenizer = load_tokenizer()
+    texts = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = encode_bytes(texts, tokenizer).drop("text")
+    return decode_bytes(encoded, tokenizer).select(
+        "doc_id", F.col("n_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
