@@ -1,15 +1,18 @@
 """Recipe ingredients: normalisation, lemmatisation and kernel features.
 
-Kernel models are approximated with landmarks: a bounded set of training
-recipes, picked by seeded hash, whose dot products with every recipe come
-from one join on term (the landmark side has a fixed size, so it is
-broadcast). RBF features are exp(-gamma * |x - l|^2) over those dot
-products, and MLlib's linear SVM fits on them. The linear kernel needs no
-landmarks: its features are the sparse term weights themselves.
+Kernel models are approximated with landmarks (Nystroem's method): a bounded
+set of training recipes, picked by seeded hash, whose dot products with every
+recipe come from one join on term (the landmark side has a fixed size, so it is
+broadcast). A recipe's kernel values with the landmarks, times the inverse square
+root of the landmarks' own kernel matrix, are features whose inner products
+approximate the kernel. The linear kernel needs no landmarks: its features are
+the sparse term weights themselves.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -17,8 +20,8 @@ from pyspark.sql.types import IntegerType
 from quillmark.functions.text import TOKEN_RE
 from quillmark.operators.sampling import top_by_hash
 
-# A lexicon small enough to inline as a literal map; larger ones are joined.
-INLINE_LEXICON_MAX = 100_000
+# Directions of the landmarks' kernel matrix below this share of the largest are rounding noise.
+RANK_SHARE = 1e-10
 # Right single quotation mark: words holding it are dropped.
 APOSTROPHE = "’"
 
@@ -34,16 +37,7 @@ def ingredient_words(items: Column) -> Column:
 def normalize_ingredients(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(recipe_id, text): words with plural forms (tag NNS) replaced by their lemma."""
     plurals = lexicon.where(F.col("tag") == "NNS").select("form", "lemma")
-    n = plurals.count()
     words = recipes.select("recipe_id", ingredient_words(F.col("ingredients")).alias("w"))
-    if n <= INLINE_LEXICON_MAX:
-        pairs = plurals.collect()
-        items = []
-        for r in pairs:
-            items += [F.lit(r["form"]), F.lit(r["lemma"])]
-        m = F.create_map(*items) if items else F.create_map().cast("map<string,string>")
-        lem = F.transform("w", lambda x: F.coalesce(F.try_element_at(m, x), x)) if items else F.col("w")
-        return words.select("recipe_id", F.array_join(lem, " ").alias("text"))
     exploded = words.select("recipe_id", F.posexplode("w").alias("pos", "form"))
     joined = exploded.join(plurals, "form", "left").select(
         "recipe_id", "pos", F.coalesce("lemma", "form").alias("word"))
@@ -76,6 +70,25 @@ def landmark_features(weights: DataFrame, keys: DataFrame, key: str, landmark_ke
     return full.select(key, idx.alias("at"), vals.alias("value"))
 
 
+def nystroem_features(weights: DataFrame, keys: DataFrame, key: str, landmark_keys: DataFrame, gamma: float) -> tuple[DataFrame, int]:
+    """(key, at, value) for each of ``keys``, and the number of features. The
+    features' inner products approximate exp(-gamma * |x - y|^2); between landmarks they equal it."""
+    count = landmark_keys.count()
+    own = landmark_features(weights, landmark_keys.select(key), key, landmark_keys, gamma, count).join(landmark_keys, key)
+    matrix = np.array([r["value"] for r in own.select("lm", "value").orderBy("lm").collect()]).reshape(count, count)  # landmarks only
+    values, vectors = np.linalg.eigh((matrix + matrix.T) / 2)
+    kept = values > RANK_SHARE * values.max(initial=0)  # equal landmarks add nothing
+    shared = weights.sparkSession.sparkContext.broadcast(vectors[:, kept] / np.sqrt(values[kept]))
+
+    @F.pandas_udf("array<double>")
+    def project(kernels: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(kernels) @ shared.value) if len(kernels) else [])
+
+    size = int(kept.sum())
+    found = landmark_features(weights, keys, key, landmark_keys, gamma, count)
+    return found.select(key, F.sequence(F.lit(0), F.lit(size - 1)).alias("at"), project("value").alias("value")), size
+
+
 def term_features(weights: DataFrame, keys: DataFrame, key: str, scale: float) -> tuple[DataFrame, int]:
     """(key, at, value) with the scaled weight of each of a row's terms, for each of
     ``keys``, and the number of terms. Terms are numbered in their order."""

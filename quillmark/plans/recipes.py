@@ -6,20 +6,19 @@ encode cuisines, and fit one-vs-rest (RBF, approximated) and one-vs-one
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import TERM_RE
 from quillmark.operators import recipes as R
-from quillmark.operators.fitting import sized_for_fit
-from quillmark.operators.margins import fit_margin_models, margins, sparse_vector
+from quillmark.operators.margins import MarginData, fit_margins, margin_data, margins, vote
 from quillmark.operators.metrics import classification_report, validate_submission
 from quillmark.operators.sampling import folds, stratified_split
 from quillmark.operators.terms import tfidf_weights
-from quillmark.session import new_output
+from quillmark.session import new_output, saved
 from quillmark.sources.tables import read_table
 
 KEY = "recipe_id"
@@ -33,8 +32,7 @@ OVO_C = 6.0
 OVO_GAMMA = 1.68
 OVO_TOL = 0.01
 FOLD_SEED = 42
-# Optimiser iterations per margin model.
-SVM_MAX_ITER = 50
+RBF_TOL = 0.001
 
 
 def _recipes(spark, folder):
@@ -108,9 +106,7 @@ def cuisine_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def _features(weights: DataFrame, keys: DataFrame, train_keys: DataFrame, kernel: str, gamma: float) -> tuple[DataFrame, int]:
     """(recipe_id, at, value) for each of ``keys``, and the length of the feature vectors."""
     if kernel == "rbf":
-        lms = R.pick_landmarks(train_keys, KEY, N_LANDMARKS, LANDMARK_SEED)
-        size = lms.count()
-        return R.landmark_features(weights, keys, KEY, lms, gamma, size), size
+        return R.nystroem_features(weights, keys, KEY, R.pick_landmarks(train_keys, KEY, N_LANDMARKS, LANDMARK_SEED), gamma)
     return R.term_features(weights, keys, KEY, gamma ** 0.5)
 
 
@@ -127,76 +123,59 @@ def _argmax_label(scores: list[tuple[str, Column]]) -> Column:
     return out
 
 
+def _margin_inputs(labelled: DataFrame, to_score: DataFrame, weights: DataFrame, gamma: float, kernel: str, balanced: bool) -> tuple[list[str], MarginData, DataFrame]:
+    """The cuisines in order, the labelled recipes ready to fit on, and the features of those to score."""
+    sizes = {r["cuisine"]: r["weight"] for r in class_weights(labelled).collect()}
+    classes = sorted(sizes)
+    number = F.array_position(F.array(*map(F.lit, classes)), F.col("cuisine")) - 1 if classes else F.lit(0)
+    found, size = _features(weights, _both(labelled, to_score), labelled, kernel, gamma)
+    found = saved(found)
+    train = found.join(labelled.select(KEY, "cuisine"), KEY).select(number.cast("int").alias("class"), "at", "value")
+    data = margin_data(train, size, [sizes[c] if balanced else 1.0 for c in classes])
+    return classes, data, found.join(to_score.select(KEY), KEY, "left_semi")
+
+
 def fit_predict_ovr(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
-                    C: float = RBF_C, gamma: float = RBF_GAMMA) -> DataFrame:
-    """One-vs-rest RBF-approximating margin models; (recipe_id, prediction),
-    the class of the highest margin (ties to the alphabetically first)."""
-    classes = sorted(r[0] for r in labelled.select("cuisine").distinct().collect())
-    found, size = _features(weights.persist(), _both(labelled, to_score), labelled, "rbf", gamma)
-    found = found.persist()
-    n = labelled.count()
-    train = sized_for_fit(found.join(labelled.select(KEY, "cuisine"), KEY)
-                          .select("cuisine", sparse_vector(F.col("at"), F.col("value"), size).alias("features")), n)
-    reg = 1.0 / (C * max(n, 1))
-    tasks = [((c,), train.select("features", (F.col("cuisine") == c).cast("double").alias("label")), reg)
-             for c in classes]
-    models = fit_margin_models(tasks, max_iter=SVM_MAX_ITER)
-    scored = found.join(to_score.select(KEY), KEY, "left_semi").select(KEY, margins(found.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
-    return scored.select(KEY, _argmax_label([(m.name[0], F.col("m")[i]) for i, m in enumerate(models)]).alias("prediction"))
-
-
-@dataclass(frozen=True)
-class PairwiseInputs:
-    """Features of one kernel and gamma, shared by every pairwise fit on them."""
-
-    classes: list[str]
-    weight_sums: dict[str, float]
-    train: DataFrame
-    to_score: DataFrame
-
-
-def pairwise_inputs(labelled: DataFrame, to_score: DataFrame, weights: DataFrame, gamma: float, kernel: str) -> PairwiseInputs:
-    """Build the features of the labelled recipes, with balanced class weights, and of those to score."""
-    classes = sorted(r[0] for r in labelled.select("cuisine").distinct().collect())
-    w = class_weights(labelled)
-    found, size = _features(weights.persist(), _both(labelled, to_score), labelled, kernel, gamma)
-    found = found.persist()
-    train = sized_for_fit(found.join(labelled.select(KEY, "cuisine"), KEY).join(F.broadcast(w.select("cuisine", "weight")), "cuisine")
-                          .select("cuisine", "weight", sparse_vector(F.col("at"), F.col("value"), size).alias("features")), labelled.count())
-    sums = {r["cuisine"]: r["s"] for r in train.groupBy("cuisine").agg(F.sum("weight").alias("s")).collect()}
-    return PairwiseInputs(classes, sums, train, found.join(to_score.select(KEY), KEY, "left_semi"))
-
-
-def predict_pairwise(inputs: PairwiseInputs, C: float, tol: float) -> DataFrame:
-    """Pairwise linear margin models and majority voting (ties to the
-    alphabetically first cuisine); (recipe_id, prediction)."""
-    classes, sums, train = inputs.classes, inputs.weight_sums, inputs.train
-    tasks = []
-    for a, b in combinations(classes, 2):
-        part = train.where(F.col("cuisine").isin(a, b)).select(
-            "features", "weight", (F.col("cuisine") == b).cast("double").alias("label"))
-        tasks.append(((a, b), part, 1.0 / (C * (sums[a] + sums[b]))))
-    models = fit_margin_models(tasks, max_iter=SVM_MAX_ITER, tol=tol, weight_col="weight")
-    if len(classes) == 1:
-        return inputs.to_score.select(KEY, F.lit(classes[0]).alias("prediction"))
-    scored = inputs.to_score.select(KEY, margins(train.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
-    winners = [(m.name, F.col("m")[i] > 0) for i, m in enumerate(models)]
-    votes = []
-    for c in classes:
-        terms = [F.when(win, F.lit(1 if b == c else 0)).otherwise(F.lit(1 if a == c else 0))
-                 for (a, b), win in winners if c in (a, b)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        votes.append((c, total))
-    return scored.select(KEY, _argmax_label(votes).alias("prediction"))
+                    C: float = RBF_C, gamma: float = RBF_GAMMA, tol: float = RBF_TOL) -> DataFrame:
+    """One-vs-rest RBF margin models; (recipe_id, prediction), the class of the
+    highest margin (ties to the alphabetically first)."""
+    classes, data, scored = _margin_inputs(labelled, to_score, weights, gamma, "rbf", balanced=False)
+    (models, _), = fit_margins(data, 2 * np.eye(len(classes)) - 1, [(C, tol)])
+    data.release()
+    scored = scored.select(KEY, margins(scored.sparkSession, F.col("at"), F.col("value"), models).alias("m"))
+    return scored.select(KEY, _argmax_label([(c, F.col("m")[i]) for i, c in enumerate(classes)]).alias("prediction"))
+
+
+def pair_signs(classes: list[str]) -> np.ndarray:
+    """A model for every two classes: -1 for the first, 1 for the second, 0 for all others."""
+    signs = np.zeros((len(classes) * (len(classes) - 1) // 2, len(classes)))
+    for row, (a, b) in zip(signs, combinations(range(len(classes)), 2), strict=True):
+        row[[a, b]] = -1, 1
+    return signs
+
+
+def predict_pairwise(labelled: DataFrame, to_score: DataFrame, weights: DataFrame, gamma: float, kernel: str,
+                     settings: list[tuple[float, float]]) -> tuple[DataFrame, list[bool]]:
+    """(recipe_id, predictions): the cuisine that wins most pairwise models with
+    balanced class weights (ties to the alphabetically first), for each setting
+    (C, tol); and whether each setting's fits settled."""
+    classes, data, scored = _margin_inputs(labelled, to_score, weights, gamma, kernel, balanced=True)
+    if len(classes) < 2:
+        return scored.select(KEY, F.array_repeat(F.lit(classes[0] if classes else None), len(settings)).alias("predictions")), [True] * len(settings)
+    signs = pair_signs(classes)
+    fitted = fit_margins(data, signs, settings)
+    data.release()
+    names = F.array(*map(F.lit, classes))
+    votes = vote(scored, KEY, [models for models, _ in fitted], signs)
+    return votes.select(KEY, F.transform("votes", lambda i: names[i]).alias("predictions")), [settled for _, settled in fitted]
 
 
 def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
                     C: float = OVO_C, gamma: float = OVO_GAMMA, tol: float = OVO_TOL,
                     kernel: str = "linear") -> DataFrame:
     """Pairwise models of one setting with balanced class weights; (recipe_id, prediction)."""
-    return predict_pairwise(pairwise_inputs(labelled, to_score, weights, gamma, kernel), C, tol)
+    predicted, _ = predict_pairwise(labelled, to_score, weights, gamma, kernel, [(C, tol)])
+    return predicted.select(KEY, F.col("predictions")[0].alias("prediction"))
 
 
 def _classification_inputs(spark, folder):

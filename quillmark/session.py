@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "quillmark",
@@ -74,6 +74,13 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` written once under the shared folder and read back, which cuts the lineage and survives lost executors."""
+    path = scratch_path(rows.sparkSession, "tables", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def new_output(spark: SparkSession, name: str) -> str:
     """A path of its own for one run's output: ``outputs/<name>/<unique id>`` under the shared folder."""
     return scratch_path(spark, "outputs", name, uuid.uuid4().hex)

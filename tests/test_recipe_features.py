@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from quillmark.operators.margins import MarginModel, margins, sparse_vector
-from quillmark.operators.recipes import landmark_features, term_features
+from quillmark.operators.margins import fit_margins, margin_data, margins, vote
+from quillmark.operators.recipes import landmark_features, nystroem_features, term_features
 from quillmark.plans import recipes, tuning
 
 WEIGHTS = [(1, "oil", 0.6), (1, "rice", 0.8), (2, "rice", 1.0), (3, "salt", 1.0)]
@@ -31,21 +31,69 @@ def test_term_features_and_margins(spark):
     weights, keys = _tables(spark)
     features, size = term_features(weights, keys, "recipe_id", 2.0)
     assert size == 3
-    models = [MarginModel(("a",), [1.0, 2.0, 3.0], 0.5), MarginModel(("b",), [0.0, -1.0, 0.0], 0.0)]
-    rows = features.select("recipe_id", margins(spark, F.col("at"), F.col("value"), models).alias("m"),
-                           sparse_vector(F.col("at"), F.col("value"), size).alias("v")).collect()
-    got = {r["recipe_id"]: r for r in rows}
-    assert np.allclose(got[1]["m"], [0.5 + 1.2 + 3.2, -1.6])
-    assert np.allclose(got[4]["m"], [0.5, 0.0])
-    assert got[3]["v"].toArray().tolist() == [0.0, 0.0, 2.0]
-
-
-def test_svm_grid_scores_every_setting_on_shared_features(spark, sf0001, tmp_path, monkeypatch):
-    built, build = [], recipes._features
-    monkeypatch.setattr(recipes, "_features", lambda *a: built.append(a[3]) or build(*a))
-    # The fits take hours over the whole grid; a constant stands for their predictions.
-    monkeypatch.setattr(recipes, "predict_pairwise", lambda inputs, C, tol: inputs.to_score.select("recipe_id", F.lit(inputs.classes[0]).alias("prediction")))
+    models = np.array([[1.0, 2.0, 3.0, 0.5], [0.0, -1.0, 0.0, 0.0]])
+    got = {r["recipe_id"]: r["m"] for r in features.select("recipe_id", margins(spark, F.col("at"), F.col("value"), models).alias("m")).collect()}
+    assert np.allclose(got[1], [0.5 + 1.2 + 3.2, -1.6])
+    assert np.allclose(got[4], [0.5, 0.0])
+    assert [tuple(r) for r in features.where("recipe_id = 3").select("at", "value").collect()] == [([2], [2.0])]
+
+
+def test_nystroem_products_are_the_kernel_between_landmarks(spark):
+    weights, keys = _tables(spark)
+    landmarks = spark.createDataFrame([(1, 0), (2, 1), (3, 2), (4, 3)], "recipe_id long, lm int")
+    found, size = nystroem_features(weights, keys, "recipe_id", landmarks, 1.7)
+    rows = {r["recipe_id"]: r for r in found.collect()}
+    vectors, dense = np.array([rows[i]["value"] for i in (1, 2, 3, 4)]), np.array([[0.6, 0.8, 0], [0, 1.0, 0], [0, 0, 1.0], [0, 0, 0]])
+    assert vectors.shape == (4, size) and rows[1]["at"] == list(range(size))
+    assert np.allclose(vectors @ vectors.T, np.exp(-1.7 * ((dense[:, None] - dense) ** 2).sum(axis=2)))
+
+
+def _random_classes(spark):
+    rng = np.random.default_rng(5)
+    labels, values = np.arange(240) % 3, rng.normal(0, 1, (240, 6)).round(3)
+    values[np.arange(240), labels] += 1.2
+    rows = [(i, int(c), list(range(6)), v.tolist()) for i, (c, v) in enumerate(zip(labels, values, strict=True))]
+    return labels, values, spark.createDataFrame(rows, "key long, class int, at array<int>, value array<double>")
+
+
+def test_margins_fitted_together_equal_separate_fits(spark):
+    labels, values, rows = _random_classes(spark)
+    data, signs = margin_data(rows, 6, [1.0, 1.0, 2.0]), recipes.pair_signs(["a", "b", "c"])
+    settings = [(0.5, 1e-5), (6.0, 0.01), (6.0, 1e-5)]
+    together = fit_margins(data, signs, settings)
+    assert all(settled for _, settled in together)
+    for i, setting in enumerate(settings):
+        for j in range(3):
+            (alone, _), = fit_margins(data, signs[j:j + 1], [setting])
+            assert np.allclose(together[i][0][j], alone[0], atol=1e-3 if setting[1] < 0.001 else 0.3)
+    # Spark's own solver minimises the hinge loss without the rounded corner.
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.functions import array_to_vector
+
+    total = 80 * 1.0 + 80 * 2.0
+    train = rows.where("class in (1, 2)").select(array_to_vector("value").alias("features"), (F.col("class") == 2).cast("double").alias("label"), F.col("class").cast("double").alias("w"))
+    library = LinearSVC(regParam=1 / (6.0 * total), maxIter=500, tol=1e-9, standardization=False, weightCol="w").fit(train)
+
+    def cost(w: np.ndarray, b: float) -> float:
+        side, counted = np.where(labels == 2, 1, -1)[labels > 0], np.where(labels == 2, 2, 1)[labels > 0]
+        return w @ w / 2 / (6 * total) + (counted * np.maximum(0, 1 - side * (values[labels > 0] @ w + b))).sum() / total
+
+    own = together[2][0][2]
+    assert cost(own[:-1], own[-1]) <= 1.01 * cost(library.coefficients.toArray(), library.intercept)
+
+
+def test_votes_pick_the_class_that_wins_most_pairs(spark):
+    rows = spark.createDataFrame([(1, [0], [1.0]), (2, [1], [1.0]), (3, [], [])], "key long, at array<int>, value array<double>")
+    signs = recipes.pair_signs(["a", "b", "c"])
+    one = np.array([[1.0, -1.0, 0.0], [-1.0, 1.0, 0.0], [-1.0, 1.0, 0.0]])
+    two = np.array([[-1.0, 1.0, 0.1], [1.0, -1.0, 0.1], [1.0, 1.0, 0.1]])
+    got = {r["key"]: r["votes"] for r in vote(rows, "key", [one, two], signs).collect()}
+    assert got == {1: [1, 2], 2: [2, 0], 3: [0, 2]}  # the second row has one vote for each class
+
+
+def test_svm_grid_scores_every_setting(spark, sf0001, tmp_path):
     rows = tuning.recipe_svm_grid_search(spark, sf0001, str(tmp_path / "log")).collect()
     tried = {(r["kernel"], r["C"], r["tol"]) for r in rows}
-    assert len(tried) == len(rows) == 155 and sorted(built) == ["poly", "rbf"]
+    assert len(tried) == len(rows) == 155
     assert {("rbf", 47.0, 0.0048), ("rbf", 99.0, 0.005), ("poly", 6.0, 0.0098), ("poly", 96.0, 0.01)} <= tried
+    assert all(r["settled"] and 0 <= r["score"] <= 1 for r in rows)
