@@ -1,11 +1,20 @@
-"""Helpers for iterative MLlib fits."""
+"""Helpers for iterative fits: training sets for MLlib, and feature blocks for numpy."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+#: Rows whose features are multiplied at once.
+BLOCK_ROWS = 256
+
+Block = tuple[int, np.ndarray, np.ndarray]
+
 # Rows per partition of a cached training set. Every optimiser iteration is
 # one job over all partitions, so tiny partitions cost scheduling time while
 # huge ones limit parallelism.
@@ -16,3 +25,33 @@ def sized_for_fit(df: DataFrame, n_rows: int) -> DataFrame:
     """Spread a training set over partitions of about ROWS_PER_FIT_PARTITION
     rows and cache it for the iterations of a fit. The rows are still built in parallel."""
     return df.repartition(max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))).persist()
+
+
+def feature_blocks(rows: DataFrame) -> RDD:
+    """Cached blocks (class, places, values) of ``rows`` (class int, at, value): up to
+    BLOCK_ROWS rows of one class, the features that occur in them in order, and their
+    dense values. A block's size depends on its own rows only, not on all features."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list] = {}
+
+        def block(group: int) -> pa.RecordBatch:
+            held = waiting.pop(group)
+            places, column = np.unique(np.concatenate([at for at, _ in held]).astype(np.int64), return_inverse=True)
+            values = np.zeros((len(held), len(places)))
+            values[np.repeat(np.arange(len(held)), [len(at) for at, _ in held]), column] = np.concatenate([value for _, value in held])
+            return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), pa.array([len(held)], pa.int32()), pa.array([places.tobytes()]), pa.array([values.tobytes()])], ["class", "count", "places", "values"])
+
+        for batch in batches:
+            for group, at, value in zip(*(batch[c] for c in ("class", "at", "value")), strict=True):
+                group = group.as_py()
+                waiting.setdefault(group, []).append((np.asarray(at.values), np.asarray(value.values)))
+                if len(waiting[group]) == BLOCK_ROWS:
+                    yield block(group)
+        for group in list(waiting):
+            yield block(group)
+
+    def unpack(row) -> Block:
+        return row[0], np.frombuffer(row[2], np.int64), np.frombuffer(row[3]).reshape(row[1], -1)
+
+    packed = rows.select("class", "at", "value").mapInArrow(pack, "class int, count int, places binary, values binary")
+    return packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)

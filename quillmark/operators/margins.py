@@ -20,13 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-#: Rows of one class whose features are multiplied at once.
-BLOCK_ROWS = 256
+from quillmark.operators.fitting import BLOCK_ROWS, Block, feature_blocks
+
 #: Width of the rounded corner of the hinge.
 CORNER = 0.1
 #: Past steps that shape the next one.
@@ -35,8 +35,6 @@ COEFFICIENTS = 2_000_000
 #: No fit is expected to need as many passes; one that does is reported.
 MAX_PASSES = 2000
 
-Block = tuple[int, np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class MarginData:
@@ -57,32 +55,7 @@ def margin_data(rows: DataFrame, size: int, weights: list[float]) -> MarginData:
 
     ``weights`` gives what a row of each class counts.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list] = {}
-
-        def block(group: int) -> pa.RecordBatch:
-            held = waiting.pop(group)
-            places, column = np.unique(np.concatenate([at for at, _ in held]).astype(np.int64), return_inverse=True)
-            values = np.zeros((len(held), len(places) + 1))
-            values[np.repeat(np.arange(len(held)), [len(at) for at, _ in held]), column] = np.concatenate([value for _, value in held])
-            values[:, -1] = 1  # the intercept's feature
-            return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), pa.array([np.append(places, size).tobytes()]), pa.array([values.tobytes()])], ["class", "places", "values"])
-
-        for batch in batches:
-            for group, at, value in zip(*(batch[c] for c in ("class", "at", "value")), strict=True):
-                group = group.as_py()
-                waiting.setdefault(group, []).append((np.asarray(at.values), np.asarray(value.values)))
-                if len(waiting[group]) == BLOCK_ROWS:
-                    yield block(group)
-        for group in list(waiting):
-            yield block(group)
-
-    def unpack(row) -> Block:
-        places = np.frombuffer(row[1], np.int64)
-        return row[0], places, np.frombuffer(row[2]).reshape(-1, len(places))
-
-    packed = rows.select("class", "at", "value").mapInArrow(pack, "class int, places binary, values binary")
-    blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = feature_blocks(rows)
     counts = np.zeros(len(weights))
     for group, count in blocks.map(lambda b: (b[0], len(b[2]))).reduceByKey(lambda a, b: a + b).collect():
         counts[group] = count
@@ -97,6 +70,7 @@ def _losses(data: MarginData, signs: np.ndarray, models: np.ndarray) -> tuple[np
         signs, models, weights = shared.value
         losses, gradients = np.zeros(len(models)), np.zeros_like(models)
         for group, places, values in blocks:
+            places, values = np.append(places, models.shape[1] - 1), np.column_stack([values, np.ones(len(values))])  # the intercept comes last
             own = np.flatnonzero(signs[:, group])
             sign = signs[own, group]
             short = 1 - sign * (values @ models[np.ix_(own, places)].T)

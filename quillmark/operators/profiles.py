@@ -193,15 +193,16 @@ def running_rates(comments: DataFrame) -> DataFrame:
     )
 
 
-def post_file_profiles(text_lines: DataFrame, prefix: str = "posts_", suffix: str = ".txt") -> DataFrame:
+def post_file_lines(text_lines: DataFrame, prefix: str = "posts_", suffix: str = ".txt") -> DataFrame:
+    """(handle, line_no, line) of the one-post-per-line files; a handle is the file's name without prefix and suffix."""
+    name = F.expr(f"substr(file_name, {len(prefix) + 1})")
+    handle = F.when(name.endswith(suffix), F.expr(f"substr(file_name, {len(prefix) + 1}, length(file_name) - {len(prefix) + len(suffix)})")).otherwise(name)
+    return text_lines.where(F.col("file_name").startswith(prefix)).select(handle.alias("handle"), "line_no", "line")
+
+
+def post_file_profiles(text_lines: DataFrame) -> DataFrame:
     """Style profile of each one-post-per-line file, keyed by its handle."""
-    lines = text_lines.where(F.col("file_name").startswith(prefix)).select(
-        F.expr(f"substr(file_name, {len(prefix) + 1})").alias("_f"), "line")
-    lines = lines.select(
-        F.when(F.col("_f").endswith(suffix),
-               F.expr(f"substr(_f, 1, length(_f) - {len(suffix)})")).otherwise(F.col("_f")).alias("handle"),
-        "line")
-    posts = with_post_features(lines, "line", ["handle"])
+    posts = with_post_features(post_file_lines(text_lines), "line", ["handle"])
     return style_profile(posts, ["handle"])
 
 

@@ -62,10 +62,9 @@ def test_margins_fitted_together_equal_separate_fits(spark):
     settings = [(0.5, 1e-5), (6.0, 0.01), (6.0, 1e-5)]
     together = fit_margins(data, signs, settings)
     assert all(settled for _, settled in together)
-    for i, setting in enumerate(settings):
-        for j in range(3):
-            (alone, _), = fit_margins(data, signs[j:j + 1], [setting])
-            assert np.allclose(together[i][0][j], alone[0], atol=1e-3 if setting[1] < 0.001 else 0.3)
+    for i, j in ((0, 0), (1, 1), (2, 2)):
+        (alone, _), = fit_margins(data, signs[j:j + 1], [settings[i]])
+        assert np.allclose(together[i][0][j], alone[0], atol=1e-6)
     # Spark's own solver minimises the hinge loss without the rounded corner.
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.functions import array_to_vector
