@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmark.operators.profiles import FOLLOWERS, LISTINGS
@@ -82,3 +82,26 @@ def majority_baseline(labels: DataFrame) -> DataFrame:
         "axis", F.col("n_authors").cast("bigint"), F.col("n_class1").cast("bigint"),
         (100.0 * F.greatest(F.col("n_class1"), F.col("n_authors") - F.col("n_class1")) / F.col("n_authors"))
         .alias("baseline_pct"))
+
+
+def stored_type(result: Column) -> Column:
+    """The overall type in an author's stored JSON results; null unless the JSON is valid and has it as text."""
+    alone = F.try_parse_json(F.concat(F.lit("["), result, F.lit("]")))  # the parser would ignore what follows a value outside a list
+    found = F.try_variant_get(alone, "$[0].overall.type", "variant")
+    sound = F.try_variant_get(alone, "$[1]", "variant").isNull() & (F.schema_of_variant(found) == "STRING")
+    return F.when(sound, F.try_variant_get(found, "$", "string"))
+
+
+def type_distribution(authors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per collection and type, how many authors were predicted it, declare it, and both, with shares.
+
+    ``authors`` has (name, collection, bm), ``labels`` (author, type_code), one row per author.
+    """
+    declared = labels.select(F.col("author").alias("name"), F.col("type_code").alias("declared"))
+    rows = authors.select("name", "collection", stored_type(F.col("bm")).alias("predicted")).join(declared, "name", "left")
+    both = F.array(F.struct(F.col("predicted").alias("type_code"), F.lit(True).alias("is_predicted")), F.struct(F.col("declared").alias("type_code"), F.lit(False).alias("is_predicted")))
+    agree = (F.col("predicted") == F.col("declared")).alias("agree")
+    counts = (rows.select("collection", agree, F.inline(both)).where("type_code is not null").groupBy("collection", "type_code")
+              .agg(F.count_if("is_predicted").alias("n_predicted"), F.count_if(~F.col("is_predicted")).alias("n_declared"), F.count_if(F.col("is_predicted") & F.col("agree")).alias("n_agree")))
+    whole = Window.partitionBy("collection")  # a row per type
+    return counts.select("*", *(F.try_divide(f"n_{x}", F.sum(f"n_{x}").over(whole)).alias(f"{x}_share") for x in ("predicted", "declared")))

@@ -90,6 +90,11 @@ def profile_chi2_ranking(spark: SparkSession, folder: str, k: int = 100) -> Data
     return chi2_ranking(scaled, labels.join(scaled.select("author").distinct(), "author", "left_semi"), "author", k)
 
 
+def author_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and declared personality types of users and sampled followers."""
+    return A.type_distribution(read_table(spark, folder, "authors"), flair_axis_labels(spark, folder))
+
+
 # Reference SQL (DuckDB, tables as views by name).
 PENDING_AUTHORS_SQL = """
 SELECT author_id, name, collection FROM authors
@@ -121,3 +126,19 @@ SELECT axis, count(*) AS n_authors, sum(label) AS n_class1,
        100.0 * greatest(sum(label), count(*) - sum(label)) / count(*) AS baseline_pct
 FROM long GROUP BY axis
 """
+
+AUTHOR_TYPE_DISTRIBUTION_SQL = """
+WITH l AS (""" + FLAIR_AXIS_LABELS_SQL + """),
+a AS (
+  SELECT collection, type_code AS declared,
+         CASE WHEN json_valid(bm) AND json_type(bm, '$.overall.type') = 'VARCHAR' THEN json_extract_string(bm, '$.overall.type') END AS predicted
+  FROM authors LEFT JOIN l ON l.author = authors.name),
+c AS (
+  SELECT collection, type_code, sum(p)::BIGINT AS n_predicted, sum(d)::BIGINT AS n_declared, sum(b)::BIGINT AS n_agree FROM (
+    SELECT collection, predicted AS type_code, 1 AS p, 0 AS d, coalesce(predicted = declared, false)::INT AS b FROM a
+    UNION ALL SELECT collection, declared, 0, 1, 0 FROM a)
+  WHERE type_code IS NOT NULL GROUP BY collection, type_code)
+SELECT *, n_predicted / nullif(sum(n_predicted) OVER (PARTITION BY collection), 0) AS predicted_share,
+       n_declared / nullif(sum(n_declared) OVER (PARTITION BY collection), 0) AS declared_share
+FROM c
+"""

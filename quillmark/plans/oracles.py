@@ -12,6 +12,7 @@ ORACLE_SQL = {
     "pending_authors": authors.PENDING_AUTHORS_SQL,
     "flair_axis_labels": authors.FLAIR_AXIS_LABELS_SQL,
     "axis_majority_baseline": authors.AXIS_MAJORITY_BASELINE_SQL,
+    "author_type_distribution": authors.AUTHOR_TYPE_DISTRIBUTION_SQL,
     "recipe_min_ingredients": recipes.RECIPE_MIN_INGREDIENTS_SQL,
     "cuisine_label_codes": recipes.CUISINE_LABEL_CODES_SQL,
     "cuisine_class_weights": recipes.CUISINE_CLASS_WEIGHTS_SQL,
