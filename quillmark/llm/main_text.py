@@ -1,10 +1,12 @@
 """The main text of web pages as their maximum-scoring region.
 
-A page is read as one sequence of tags and words. Words score by where they
+A page is read once, as a sequence of tags and words. Words score by where they
 stand, tags count against the region, and one linear scan finds the contiguous
-region with the highest sum. The weights come from pages that mark their own
-article. Menus, adverts, forms, reader comments and the like always count
-against it and are left out even in the middle of the region.
+region with the highest sum. Elements are judged by their tag and by the words in
+their class, id and role names: one whose names sum to less than NOISE counts
+against the region and is left out even in the middle of it. All weights come
+from pages that mark their own article. Well-known names start with a weight as
+if they had been seen already, since few sites have them all.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,106 +25,157 @@ from pyspark.sql import functions as F
 
 from quillmark.llm.labels import bounded_sample
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_STOP = re.compile(r"[>\"']")
+_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
-#: Elements whose content is not markup.
+#: Elements whose content is not markup, or is never shown.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
+_HIDDEN = _RAW | {"head", "svg", "canvas", "object", "select"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block of text.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an opening tag of the same kind, or for "p" any block, closes.
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote", "aside", "nav", "form", "footer", "header"}
-#: Elements, and words of class, id and role names, that are never part of an article.
-_NOISE_TAGS = set("head nav aside footer form button select dialog svg canvas object menu".split())
-_NOISE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr popup
-    modal overlay comment comments commentlist reply replies discussion disqus respond sidebar complementary menu nav navbar navigation
-    breadcrumb breadcrumbs related recommended recommendations share sharing social subscribe subscription newsletter signup login search
-    widget toolbar pagination pager copyright contentinfo skip""".split())
-#: Names that are noise on their own but may be part of an article's name, such as "entry-header".
-_OUTER_NAMES = set("header footer banner masthead notice notices alert announcement legal".split())
-_ARTICLE_NAMES = set("article post entry story content main".split())
-
-
-def _is_noise(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in _NOISE_TAGS or (tag == "header" and not inside):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    names: set[str] = set()
-    for key, *values in _ATTRIBUTE.findall(attributes):
+
+#: An element whose names sum to less is left out.
+NOISE = -1.0
+#: Names that web pages commonly give to what is not the article, to its frame, and to the article; tags in angle brackets.
+_APART = """<nav> <aside> <form> <button> <dialog> <menu> <footer> ad ads advert adverts advertisement advertising sponsor sponsored promo cookie
+    cookies consent gdpr popup modal overlay comment comments replies disqus respond sidebar complementary menu nav navbar navigation breadcrumb
+    breadcrumbs related recommended share sharing social subscribe newsletter signup login search pagination pager copyright contentinfo skip"""
+_FRAME = "<header> header footer banner masthead notice notices alert announcement legal"
+_ARTICLE = "<article> <main> article post entry story content main"
+#: Words and weights seen before any page: (words inside an article, words outside).
+_SEEN = {n: seen for names, seen in ((_APART, (1, 150)), (_FRAME, (25, 150)), (_ARTICLE, (150, 20))) for n in names.split()}
+_UNSEEN = (150, 150)
+#: Parts of names that say how a block looks, not what it holds.
+_PLAIN = set("site page box slot block bar area wrapper wrap container inner outer section unit list item link links widget top bottom left right".split())
+
+
+def name_weight(inside: float, outside: float, name: str) -> float:
+    """The weight of a name with so many words inside and outside of marked articles, from -5 to 5."""
+    before = _SEEN.get(name, _UNSEEN)
+    return float(np.clip(np.log((inside + before[0]) / (outside + before[1])), -5, 5))
+
+
+def element_names(tag: str, attributes: str, in_article: bool) -> list[list[str]]:
+    """What an element is called: its tag, and the parts of each of its class, id and role names."""
+    names = [] if tag == "header" and in_article else [[f"<{tag}>"]]
+    for key, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
         if key.lower() == "hidden" or (key.lower() == "aria-hidden" and value == "true"):
-            return True
-        for name in value.split():
-            parts = [p.lower() for p in _NAME.findall(name)]
-            if not {"has", "with", "no", "without"} & set(parts):  # as in "with-sidebar"
-                names.update(parts)
-    return bool(names & _NOISE_NAMES) or bool(names & _OUTER_NAMES and not names & _ARTICLE_NAMES)
+            names.append(["<script>"])
+        elif key.lower() in ("class", "id", "role"):
+            for name in value.split():
+                parts = [p.lower() for p in _NAME.findall(name)]
+                if not {"has", "with", "no", "without"} & set(parts):  # as in "with-sidebar"
+                    names.append([p for p in parts if p not in _PLAIN])
+    return [parts for parts in names if parts]
+
+
+class _Open(NamedTuple):
+    """An open element, with what holds for the text in it."""
+
+    tag: str
+    place: str  # the innermost block element
+    link: bool
+    noise: bool
+    article: bool
+    container: int  # how deep the innermost container is
+    names: tuple  # of this element and all around it
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
-    """Yield (kind, value, place, noise, article) for the tags and texts of a page.
+def read_page(page: str, weights: dict[str, float] | None = None, keep_names: bool = False) -> Iterator[tuple[str, str, _Open]]:
+    """Yield (kind, value, element) for the tags and texts of a page, in time linear in its length.
 
-    ``kind`` is "tag", "break" (a tag that ends a block) or "text"; ``place`` is
-    the innermost block element, with "/a" inside a link.
+    ``kind`` is "tag", "break" (a tag that ends a block) or "text". ``weights``
+    are those of names. Quotes count in tags until one is left open to the end of the page.
     """
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    at, place = 0, ""
+    weights, known = weights or {}, {}
+    stack, open_at, at, quotes = [_Open("", "", False, False, False, 0, ())], {}, 0, True
 
-    def located() -> str:
-        names = [t for t, _, _ in stack]
-        block = next((t for t in reversed(names) if t and t not in _INLINE), "")
-        return block + ("/a" if "a" in names[-4:] else "")
+    def score(tag: str, attributes: str, in_article: bool) -> tuple[float, tuple]:
+        key = tag, attributes, in_article
+        if key not in known:
+            names = element_names(*key)
+            total = sum(sum(weights.get(p, name_weight(0, 0, p)) for p in parts) / len(parts) for parts in names)
+            known[key] = (-5.0 if tag in _HIDDEN or ["<script>"] in names else total), tuple(p for parts in names for p in parts)
+        return known[key]
+
+    def cut(depth: int) -> None:
+        while len(stack) > depth:
+            open_at[stack.pop().tag].pop()
 
     while at < len(page):
-        found = _TOKEN.search(page, at)
-        upto = found.start() if found else len(page)
-        if upto > at:
-            yield "text", page[at:upto], place, stack[-1][1], stack[-1][2]
+        start = page.find("<", at)
+        if start < 0 or page.find(">", start) < 0:  # only text is left
+            yield "text", page[at:], stack[-1]
+            return
+        found = _TAG.match(page, start)
+        if not found and page[start + 1:start + 2] not in ("!", "?", "/"):
+            yield "text", page[at:start + 1], stack[-1]
+            at = start + 1
+            continue
+        if start > at:
+            yield "text", page[at:start], stack[-1]
         if not found:
-            break
-        at = found.end()
-        if not found[2]:
+            comment = page.startswith("<!--", start)
+            end = page.find("-->" if comment else ">", start + 2)
+            at = len(page) if end < 0 else end + (3 if comment else 1)
             continue
-        tag, closed = found[2].lower(), stack[-1]
+        end = found.end()
+        while quotes and (stop := _STOP.search(page, end)) and stop[0] != ">":
+            end = page.find(stop[0], stop.end()) + 1
+            quotes = end > 0
+        if quotes and not stop:
+            quotes = False
+        end = page.find(">", end if quotes else found.end())
+        at, tag, before = end + 1, found[2].lower(), stack[-1]
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
-        else:
-            if tag in _RAW:
-                end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
-                at = end.start() if end else len(page)
-            closing = {tag} & _CLOSES_ITSELF or (set() if tag in _INLINE or tag in _VOID else {"p"})
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in closing or (tag not in _INLINE and stack[i][0] == "p" and tag not in _VOID):
-                    del stack[i:]
-                    break
-                if stack[i][0] in _CONTAINERS:
-                    break
-            if tag not in _VOID and not found[3].endswith("/"):
-                _, noise, article = stack[-1]
-                article = article or tag in ("article", "main")
-                stack.append((tag, noise or tag in _RAW or _is_noise(tag, found[3], article), article))
-        place = located()
-        _, noise, article = closed if found[1] else stack[-1]
-        yield "tag" if tag in _INLINE else "break", tag, place, noise, article
+            if open_at.get(tag):
+                cut(open_at[tag][-1])
+            yield "tag" if tag in _INLINE else "break", tag, before
+            continue
+        attributes = page[found.end():end]
+        if tag in _RAW:
+            close = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
+            at = close.start() if close else len(page)
+        closes = {tag} & _CLOSES_ITSELF or (set() if tag in _INLINE or tag in _VOID else {"p"})
+        if tag in _CLOSES_ITSELF:
+            closes.add("p")
+        depths = [open_at[t][-1] for t in closes if open_at.get(t) and open_at[t][-1] > stack[-1].container]
+        if depths:
+            cut(min(depths))
+        if tag not in _VOID and not attributes.endswith("/"):
+            around = stack[-1]
+            article = around.article or tag in ("article", "main")
+            total, names = score(tag, attributes, article)
+            inline = tag in _INLINE
+            open_at.setdefault(tag, []).append(len(stack))
+            stack.append(_Open(tag, around.place if inline else tag, tag == "a" or (around.link and inline), around.noise or (total < NOISE and tag not in ("html", "body")), article,
+                               len(stack) if tag in _CONTAINERS else around.container, tuple({*around.names, *names}) if keep_names else ()))
+        yield "tag" if tag in _INLINE else "break", tag, stack[-1]
+
+
+def _place(element: _Open) -> str:
+    return element.place + ("/a" if element.link else "")
 
 
 @dataclass(frozen=True)
 class RegionWeights:
-    """What a word in each place and a tag of each name add to a region."""
+    """What a word in each place and a tag of each kind add to a region, and what names say of an element."""
 
     words: dict[str, float] = field(default_factory=dict)
     tags: dict[str, float] = field(default_factory=dict)
+    names: dict[str, float] = field(default_factory=dict)
 
 
 def fit_region_weights(pages: DataFrame, sample: int = 2000) -> RegionWeights:
     """Learn the weights from at most ``sample`` pages that mark their article
     with an article or main element (chosen by a hash of page_id). Without any,
-    every word counts 1 and every tag -0.1."""
+    every word counts 1, every tag -0.1, and names what they start with."""
     marked = pages.where("page_id is not null").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     chosen = bounded_sample(marked.select("page_id").distinct(), "page_id", sample)
 
@@ -129,13 +183,17 @@ def fit_region_weights(pages: DataFrame, sample: int = 2000) -> RegionWeights:
         seen: Counter = Counter()
         for batch in batches:
             for page in batch.column("html").to_pylist():
-                for kind, value, place, noise, article in read_page(page):
-                    if noise:  # counts against a region in any case
+                for kind, value, element in read_page(page, keep_names=True):
+                    words = len(value.split()) if kind == "text" else 0
+                    if words and element.tag not in _HIDDEN:
+                        for name in element.names:
+                            seen["name", name, element.article] += words
+                    if element.noise:  # counts against a region in any case
                         continue
-                    if kind == "text":
-                        seen["word", place, article] += len(value.split())
-                    else:
-                        seen["tag", value, article] += 1
+                    if words:
+                        seen["word", _place(element), element.article] += words
+                    elif kind != "text":
+                        seen["tag", value, element.article] += 1
         keys = list(seen)
         yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in keys], t) for i, t in enumerate((pa.string(), pa.string(), pa.bool_()))] + [pa.array([seen[k] for k in keys], pa.int64())], ["kind", "name", "inside", "n"])
 
@@ -143,7 +201,8 @@ def fit_region_weights(pages: DataFrame, sample: int = 2000) -> RegionWeights:
             .groupBy("kind", "name").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).toPandas())
     outside = rows["n"] - rows["inside"]
     weight = np.where(rows["kind"] == "word", np.clip(np.log((rows["inside"] + 2) / (outside + 1)), -2, 3), -np.clip(np.log1p((outside + 1) / (rows["inside"] + 1)), 0.1, 2))
-    return RegionWeights(*({n: float(w) for k, n, w in zip(rows["kind"], rows["name"], weight, strict=True) if k == kind} for kind in ("word", "tag")))
+    names = {n: name_weight(i, o, n) for k, n, i, o in zip(rows["kind"], rows["name"], rows["inside"], outside, strict=True) if k == "name"}
+    return RegionWeights(*({n: float(w) for k, n, w in zip(rows["kind"], rows["name"], weight, strict=True) if k == kind} for kind in ("word", "tag")), names)
 
 
 def main_text(page: str | None, weights: RegionWeights) -> str:
@@ -151,11 +210,11 @@ def main_text(page: str | None, weights: RegionWeights) -> str:
     spaces, blocks joined by a space; empty if no words score above zero."""
     total, best, start, region = 0.0, 0.0, 0, (0, 0)
     parts: list[str] = []
-    for kind, value, place, noise, _ in read_page(page or ""):
+    for kind, value, element in read_page(page or "", weights.names):
         if kind == "text":
             words = len(value.split())
-            score = words * (-0.2 if noise else weights.words.get(place, 1.0))
-            parts.append("" if noise else html.unescape(value))
+            score = words * (-0.2 if element.noise else weights.words.get(_place(element), 1.0))
+            parts.append("" if element.noise else html.unescape(value))
         else:
             score = weights.tags.get(value, -0.1)
             parts.append(" " if kind == "break" else "")

@@ -165,6 +165,35 @@ def test_main_text_without_marked_article():
     assert main_text.main_text(None, main_text.RegionWeights()) == ""
 
 
+def test_names_alone_do_not_cut_articles():
+    weights = main_text.RegionWeights()
+    for page, text in {
+        "<body><nav><a>Home</a></nav><article class='post promo'><p>Some words of it.</p></article>": "Some words of it.",
+        "<main><section class='alert-fatigue'><p>Too many alarms.</p></section></main>": "Too many alarms.",
+        "<article><p>First.</p><section class='discussion'><p>Second.</p></section><div class='ad'>Buy</div><p>Third.</p></article>": "First. Second. Third.",
+        "<article>a < b and <b>c</b> > d <img alt='>'> e</article>": "a < b and c > d e",
+        "plain words < and > signs": "plain words < and > signs",
+    }.items():
+        assert main_text.main_text(page, weights) == text
+
+
+def test_learned_names_decide(spark):
+    body = "".join(f"<p>{words(random.Random(i), 30)}</p>" for i in range(5))
+    pages = [(i, f"<div class='zorb'>{words(random.Random(i), 40)}</div><article class='menu'>{body}</article>") for i in range(20)]
+    weights = main_text.fit_region_weights(spark.createDataFrame([*pages, (None, None)], "page_id long, html string"))
+    assert weights.names["zorb"] < main_text.NOISE < 0 < weights.names["menu"]
+
+
+def test_broken_pages_take_linear_time():
+    import time
+
+    start = time.monotonic()
+    for part in ("<a ", "<a href='", '<p class="x> ', "<b>", "<div></p>", "<b><h1>", "<!-- ", "<script>", "<", "<a '\">"):
+        for tail in ("", ">", " <p>end</p>"):
+            main_text.main_text(part * (300_000 // len(part)) + tail, main_text.RegionWeights())
+    assert time.monotonic() - start < 60  # under a second each; an hour if time grew with the square
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(8)
     rows, labels = [], []
