@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillmark.llm.arrays import gram_ends, lower_letters, text_blocks
+from quillmark.llm.storage import free_name
 
 SLOTS = 1 << 15
 _MIX = np.uint32(2654435761)
@@ -124,8 +125,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, ambiguous_gap:
     columns with those names are replaced.
     """
     known = documents.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in documents.columns if c not in ("text", "lang_pred", "score", "ambiguous", "has_letter")]
-    rows = documents.select(*kept, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    kept = [c for c in documents.columns if c not in ("text", "lang_pred", "score", "ambiguous")]
+    letters = free_name(documents.columns, "has_letter")
+    rows = documents.select(*kept, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letters))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*kept).schema), "lang_pred string, score double, ambiguous boolean"])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +138,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, ambiguous_gap:
                 slots, real = _trigram_slots(starts, data)
                 sums[at] += np.add.reduceat(m.weights[slots] * real[:, None], starts, axis=0)
                 grams[at] += np.add.reduceat(real, starts, dtype=np.int64)
-            usable = np.asarray(batch.column("has_letter")) & bool(m.languages)
+            usable = np.asarray(batch.column(letters)) & bool(m.languages)
             names, scores, gap = np.full(batch.num_rows, "und", object), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             if usable.any():
                 # A short text is weak evidence: its margins grow with the root of its length.

@@ -3,8 +3,7 @@
 Every stretch of lines that holds at least ``min_words`` words is a window. A
 window's fingerprint is the smallest of its line hashes (winnowing), so two
 equal runs of that many words always share a fingerprint, however the text
-around them differs. Only windows whose fingerprint occurs in several places
-are compared. Windows reach forward from each line and back from each line;
+around them differs. Windows that agree in fingerprint and content are copies. Windows reach forward from each line and back from each line;
 together those that match cover a repeated run to both its ends.
 """
 
@@ -18,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillmark.llm.storage import saved
+from quillmark.llm.storage import free_name, saved
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -73,12 +72,10 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     windows = saved(texts.mapInArrow(find, f"doc_id {kind}, text_hash long, first int, last int, print long, content long"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "first", "last")
-    # A window is repeated only if its fingerprint is, so most windows end here.
-    shared = windows.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("print")
-    candidates = windows.join(shared, "print")
-    earliest = candidates.groupBy("print", "content").agg(F.min(place).alias("origin"), F.max(place).alias("final")).where("origin <> final").drop("final")
+    # First and last copies are found where the windows are and then merged, so a very common line is no burden for one task.
+    earliest = saved(windows.groupBy("print", "content").agg(F.min(place).alias("origin"), F.max(place).alias("final")).where("origin <> final").drop("final"))
     same = F.col("origin.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("origin.text_hash") == F.col("text_hash"))
-    later = candidates.join(earliest, ["print", "content"]).where(~same | (F.col("first") > F.col("origin.last")))
+    later = windows.join(earliest, ["print", "content"]).where(~same | (F.col("first") > F.col("origin.last")))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
@@ -89,19 +86,20 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     repeats others becomes empty.
     """
     kept = [c for c in documents.columns if c != "removed_lines"]
-    runs = repeated_runs(documents, min_words).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "runs": "_runs"})
-    rows = documents.select(*kept).join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").select(*kept, "_runs")
+    own, mark, found = (free_name(documents.columns, name) for name in ("own_id", "text_hash", "runs"))
+    runs = repeated_runs(documents.select("doc_id", "text"), min_words).withColumnsRenamed({"doc_id": own, "text_hash": mark, "runs": found})
+    rows = documents.select(*kept).join(runs, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64("text") == F.col(mark)), "left").select(*kept, found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column("text"), np.zeros(batch.num_rows, np.int32)
-            changed = np.flatnonzero(np.asarray(batch.column("_runs").is_valid()))
+            changed = np.flatnonzero(np.asarray(batch.column(found).is_valid()))
             if len(changed):
                 new = texts.to_pylist()
                 for i in changed:
                     lines = new[i].split("\n")
                     gone = np.zeros(len(lines) + 1, np.int64)
-                    for run in batch.column("_runs")[i].as_py():
+                    for run in batch.column(found)[i].as_py():
                         gone[run["first"]] += 1
                         gone[run["last"] + 1] -= 1
                     keep = np.cumsum(gone)[:-1] == 0

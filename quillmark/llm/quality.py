@@ -9,7 +9,7 @@ matter; the attention-weighted mean passage gives the score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +63,12 @@ def encode_passages(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, n
 
 @dataclass(frozen=True)
 class PassageModel:
-    """Scaling of the features, the passage encoder, gated attention and the scorer."""
+    """Scaling of the features, the passage encoder, gated attention and the scorer, and what texts without a passage score."""
 
     mean: np.ndarray
     scale: np.ndarray
     parts: dict[str, np.ndarray]
+    empty: float = 0.5
 
     @property
     def informed(self) -> bool:
@@ -123,14 +124,15 @@ def fit_attention(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, hi
     return PassageModel(mean, scale, w)
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 6000, passages_per_text: int = 64) -> PassageModel:
-    """Fit on at most ``sample`` labelled documents (chosen by a hash of doc_id)
-    and ``passages_per_text`` evenly spaced passages of each.
+def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> PassageModel:
+    """Fit on all passages of at most ``sample`` labelled documents (chosen by a hash of doc_id).
 
-    ``labels`` has (doc_id, quality); null ids, null qualities and empty texts teach nothing.
+    ``labels`` has (doc_id, quality); null ids and null qualities teach nothing.
+    Null and empty texts teach only what such texts score: the mean of their
+    labels and, once, of all labels.
     """
     chosen = bounded_sample(labels.where("doc_id is not null and quality is not null").select("doc_id", "quality"), "doc_id", sample)
-    rows = documents.where("length(text) > 0").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("double").alias("quality"))
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("double").alias("quality"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,22 +140,25 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 600
             for at, starts, data in text_blocks(batch.column("text")):
                 features, owner = encode_passages(starts, data)
                 for i, part in enumerate(np.split(features, np.searchsorted(owner, np.arange(1, len(at))))):
-                    kept = found.setdefault(int(at[i]), [])
-                    kept.append(part[np.unique(np.linspace(0, len(part) - 1, passages_per_text).astype(int))])
-            bags = {i: (m := np.vstack(parts))[np.unique(np.linspace(0, len(m) - 1, passages_per_text).astype(int))] for i, parts in found.items()}
-            yield pa.RecordBatch.from_arrays([pa.array([m.tobytes() for m in bags.values()], pa.binary()), batch.column("quality").take(pa.array(list(bags), pa.int64()))], ["passages", "quality"])
+                    found.setdefault(int(at[i]), []).append(part)
+            bags = [np.vstack(found[i]).tobytes() if i in found else b"" for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column("quality")], ["passages", "quality"])
 
     sampled = rows.mapInArrow(encode, "passages binary, quality double").toPandas()
     sampled = sampled.sort_values(["passages", "quality"])  # the order of arrival must not matter
+    bare = sampled["passages"].map(len) == 0
+    empty = (sampled["quality"][bare].sum() + (sampled["quality"].mean() if len(sampled) else 0.5)) / (bare.sum() + 1)
+    sampled = sampled[~bare]
     parts = [np.frombuffer(p, np.float32).reshape(-1, FEATURES) for p in sampled["passages"]]
     features = np.vstack(parts) if parts else np.zeros((0, FEATURES), np.float32)
-    return fit_attention(features, np.repeat(np.arange(len(parts)), [len(p) for p in parts]), sampled["quality"].to_numpy())
+    model = fit_attention(features, np.repeat(np.arange(len(parts)), [len(p) for p in parts]), sampled["quality"].to_numpy())
+    return replace(model, empty=float(empty))
 
 
 def score_quality(documents: DataFrame, model: PassageModel, column: str = "score") -> DataFrame:
     """``documents`` with the quality of each whole text from 0 to 1 in ``column`` (replaced if it exists).
 
-    A null or empty text has no passage to judge and scores 0.
+    A null or empty text has no passage to judge and scores as the labels of such texts say.
     """
     known = documents.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in documents.columns if c != column]
@@ -168,7 +173,7 @@ def score_quality(documents: DataFrame, model: PassageModel, column: str = "scor
                 hidden, attention = m.attend(features)
                 np.add.at(pooled, at[owner], hidden * attention[:, None])
                 np.add.at(weight, at[owner], attention)
-            scores = np.where(weight > 0, m.score(pooled / np.maximum(weight, 1e-300)[:, None]), 0.0)
+            scores = np.where(weight > 0, m.score(pooled / np.maximum(weight, 1e-300)[:, None]), m.empty)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores)], [*kept, column])
 
     return documents.select(*kept).mapInArrow(score, schema)

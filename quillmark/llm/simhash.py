@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmark.llm.components import connected_components
-from quillmark.llm.storage import saved
+from quillmark.llm.storage import free_name, saved
 
 TILE_ROWS = 4096
 _PIECE = 1 << 20
@@ -142,11 +142,12 @@ def near_duplicate_classes(prints: DataFrame, radius: int = 2) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the
     smallest doc_id (null last), and only the first of rows repeated under it."""
-    rows = saved(fingerprint_documents(documents.withColumn("_row", F.monotonically_increasing_id()), shingle, column="_print"))
-    narrow = rows.select("doc_id", "_row", F.col("_print").alias("print"))
+    row, column = free_name(documents.columns, "row"), free_name(documents.columns, "print")
+    rows = saved(fingerprint_documents(documents.withColumn(row, F.monotonically_increasing_id()), shingle, column=column))
+    narrow = rows.select("doc_id", F.col(row).alias("row"), F.col(column).alias("print"))
     parts = saved(connected_components(fingerprint_links(narrow, radius)))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     own = narrow.groupBy("print").agg(first)
     kept = (own.join(parts, own["print"] == parts["node"], "left").groupBy(F.coalesce("component", "print").alias("part"))
-            .agg(F.min("first").alias("first")).select(F.col("first._row").alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(documents.columns)
+            .agg(F.min("first").alias("first")).select(F.col("first.row").alias(row)))
+    return rows.join(kept, row, "left_semi").select(documents.columns)

@@ -21,6 +21,14 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores added until none of ``columns`` has it in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def running_sum(rows: DataFrame, order: list[Column | str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, in ``order``, as ``name``.
 

@@ -73,6 +73,26 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
 
 
+def test_clashing_columns_stay_as_they_are(spark):
+    line = words(random.Random(11), 60)
+    docs = spark.createDataFrame([(1, line, "a"), (2, f"{line}\nmore", "b"), (3, None, None)], DOCS)
+    for name in ("row", "print", "runs", "own_id", "text_hash", "has_letter", "quality", "copy"):
+        docs = docs.withColumn(name, F.lit(f"own {name}"))
+    kept = [simhash.keep_one_of_each(docs), line_dedup.drop_repeated_lines(docs), language_id.identify_language(docs, language_id.fit_language_model(docs.withColumn("lang", F.lit("x")))),
+            corpus_pipeline.drop_repeats(spark, docs, ""), corpus_pipeline.mix(spark, docs, "")]
+    for table in kept:
+        for r in table.collect():
+            assert all(r[name] == f"own {name}" for name in ("row", "print", "runs", "own_id", "text_hash", "has_letter", "quality", "copy"))
+
+
+def test_empty_texts_score_as_their_labels_say(spark):
+    docs = spark.createDataFrame([(i, None if i % 2 else words(random.Random(i), 40), "a") for i in range(40)], DOCS)
+    for good in (0, 1):
+        marks = spark.createDataFrame([(i, good if i % 2 else 1 - good) for i in range(30)], "doc_id long, quality int")
+        scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, quality.fit_quality_model(docs, marks)).collect()}
+        assert (scores[39] > 0.7) == bool(good)
+
+
 def test_repeated_passages_go_and_short_lines_stay(spark):
     rng = random.Random(4)
     long_line, run, short = words(rng, 60), "\n".join(words(rng, 12) for _ in range(6)), words(rng, 10)
