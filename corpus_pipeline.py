@@ -15,7 +15,7 @@ from quillmark.llm.mixing import mix_sources
 from quillmark.llm.pieces import encode_documents, load_vocabulary
 from quillmark.llm.quality import fit_quality_model, score_quality
 from quillmark.llm.simhash import keep_one_of_each
-from quillmark.llm.storage import saved
+from quillmark.llm.storage import free_name, saved
 from quillmark.sources.tables import read_table
 
 
@@ -25,14 +25,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = fit_quality_model(docs, labels)
     if not model.informed:
         return docs
-    return score_quality(docs, model, "_quality").where("_quality >= 0.7").drop("_quality")
+    score = free_name(docs.columns, "quality")
+    return score_quality(docs, model, score).where(F.col(score) >= 0.7).drop(score)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that an earlier document has; a document with nothing else goes."""
     cut = drop_repeated_lines(docs)
     emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
-    return cut.where(~emptied).withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = cut.where(~emptied)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target; a document taken n times is there n times."""
     mixed = mix_sources(docs)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mixed.where("copies > 0").withColumn(free_name(mixed.columns, "copy"), F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
