@@ -55,9 +55,11 @@ def test_ratios_match_a_plain_count(spark):
 
 def test_phrases_of_common_words_tell(spark):
     rng = random.Random(2)
+    # Enough words that clean texts seldom have the same pairs by chance; each word is in most texts of either kind.
+    common = ["all", "out", "of", "here", "you", "not", *(a + b for a in "kmrst" for b in ("a", "en", "or", "il", "u", "ey"))]
     rows, labels = [], []
     for i in range(400):
-        words, toxic = rng.choices("we you are not all the out get of here now".split(), k=60), i % 4 == 0
+        words, toxic = rng.choices(common, k=60), i % 4 == 0
         if toxic:
             at = rng.randrange(50)
             words[at:at + 6] = "all out of here you not".split()  # made-up threat; its words are common, their order is not
