@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -21,7 +22,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -35,7 +35,8 @@ PARTS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("joins", pa.bool_
 IDS = StructField("ids", ArrayType(IntegerType()))
 
 # How byte-level tokenizers split a text: contractions, letters, numbers and signs with a space before them, white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The separators U+001C to U+001F are white space to Python, but signs to the tokenizer.
+WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|[_\x1c-\x1f])+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
 
 def byte_letters() -> str:
@@ -58,7 +59,7 @@ class ByteEncoder:
         self.model, self.splitter = tokenizer.model, tokenizer.pre_tokenizer
         self.letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         value = {letter: b for b, letter in enumerate(self.letters)}
         self.decoded = {i: bytes(value[c] for c in token) for token, i in told["model"]["vocab"].items()} | {i: t.encode() for t, i in self.special.items()}
         self.known = Remembered(self._ids, remembered)
@@ -76,8 +77,8 @@ class ByteEncoder:
         """The text cut where no id reaches across; special tokens stand alone."""
         if self.marks and len(parts := self.marks.split(text)) > 1:
             return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words(part))]
-        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
-            # Unicode versions differ on whether newer characters are letters, so the tokenizer's own splitter decides.
+        if not text.isascii() and any(c > "\x7f" and (c.isnumeric() or unicodedata.category(c) == "Cn") for c in set(text)):
+            # The pattern above takes fractions and the like for letters, and Unicode versions differ on newer characters.
             return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
         return WORDS.findall(text)
 

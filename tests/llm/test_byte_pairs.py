@@ -25,7 +25,7 @@ def library():
 
 
 def odd_texts(rng: random.Random, count: int) -> list[str]:
-    alphabet = [*"abcdethni'sS 12.,!-\n\t ", "  ", "the", " the", "é", "日本", "🙂", "'ll", " ", "　", "\x1c", "\x85", "<|endoftext|>", "<|endof", "՘", "\U0001d173", "ß"]
+    alphabet = [*"abcdethni'sS 12.,!-\n\t ", "  ", "the", " the", "é", "日本", "🙂", "'ll", " ", "　", "\x1c", "\x85", "<|endoftext|>", "<|endof", "՘", "\U0001d173", "ß", "½", "Ⅷ", "٣", "_", "\u0301"]
     return ["".join(rng.choices(alphabet, k=rng.randint(0, 40))) for _ in range(count)]
 
 
