@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from quillmark.llm.arrays import lower_letters, text_blocks
 from quillmark.llm.labels import bounded_sample
@@ -176,13 +176,17 @@ def _mean_ratios(documents: DataFrame, ratios: DataFrame, mask: np.ndarray, neut
                 telling = (shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
                 found.append((rows[telling], keys[telling]))
             rows, keys = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-            order = np.argsort(rows, kind="stable")
-            offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=batch.num_rows))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sizes), pa.ListArray.from_arrays(offsets, pa.array(keys[order].view(np.int64)))], ["row", "size", "keys"])
-
-    told = documents.select(row, "text").mapInArrow(tell, StructType([*documents.select(row).schema, StructField("size", LongType()), StructField("keys", ArrayType(LongType()))]))
+            order = np.lexsort((keys, rows))
+            rows, keys = rows[order], keys[order]
+            first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (keys[1:] != keys[:-1]))[:len(rows)])
+            counts = np.diff(np.append(first, len(rows))).astype(np.int32)  # of an expression in its text
+            offsets = pa.array(np.append(0, np.cumsum(np.bincount(rows[first], minlength=batch.num_rows))).astype(np.int32))
+            found = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (keys[first].view(np.int64), counts)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sizes), *found], ["row", "size", "key", "count"])
+
+    told = documents.select(row, "text").mapInArrow(tell, StructType([*documents.select(row).schema, StructField("size", LongType()), StructField("key", ArrayType(LongType())), StructField("count", ArrayType(IntegerType()))]))
     told = saved(told.withColumn("place", F.monotonically_increasing_id()))
-    sums = (told.select("place", F.explode("keys").alias("key")).groupBy("place", "key").count().join(ratios, "key")
+    sums = (told.select("place", F.inline(F.arrays_zip("key", "count"))).join(ratios, "key")
             .groupBy("place").agg(*(F.sum(F.col("count") * F.signum("ratio") * F.greatest(F.abs("ratio") - size, F.lit(0.0))).alias(f"sum{i}") for i, size in enumerate(neutral))))
     means = F.array(*(F.coalesce(F.col(f"sum{i}") / F.greatest("size", F.lit(1)), F.lit(0.0)) for i in range(len(neutral))))
     return told.join(sums, "place", "left").select("row.*", means.alias(column))
