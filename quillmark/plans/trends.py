@@ -12,52 +12,18 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import words_lower
+from quillmark.operators.nearest import nearest_location
 from quillmark.session import new_output
 from quillmark.sources.tables import read_table
 
-EARTH_RADIUS_KM = 6371.0
 # Newest matching tweets kept per trend.
 TWEETS_PER_TREND = 10
 # Articles on the first page of results per tag.
 ARTICLES_PER_PAGE = 20
-# Trend locations inlined into the nearest-location expression at most;
-# the table is of fixed size, and this bound is checked before use.
-MAX_INLINE_LOCATIONS = 50_000
-
-
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine distance in km between points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    a = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def nearest_location(places: DataFrame, locations: DataFrame) -> DataFrame:
-    """(place_id, woeid, name, distance_km) of the nearest location; ties to the smaller woeid.
-
-    The location table has a fixed size; after checking it against
-    MAX_INLINE_LOCATIONS it is inlined as an array, and each place takes the
-    minimum over it in one expression, a map-side lookup with no shuffle.
-    """
-    n = locations.count()
-    if n > MAX_INLINE_LOCATIONS:
-        raise ValueError(f"{n} trend locations exceed the inline bound {MAX_INLINE_LOCATIONS}")
-    locs = locations.select("woeid", "name", "latitude", "longitude").collect()
-    arr = F.array(*[F.struct(F.lit(r["woeid"]).cast("bigint").alias("woeid"), F.lit(r["name"]).alias("name"),
-                             F.lit(float(r["latitude"])).alias("lat"), F.lit(float(r["longitude"])).alias("lon"))
-                    for r in locs])
-    located = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    dists = F.transform(arr, lambda l: F.struct(
-        great_circle_km(F.col("latitude"), F.col("longitude"), l["lat"], l["lon"]).alias("d"),
-        l["woeid"].alias("woeid"), l["name"].alias("name")))
-    best = F.array_min(dists)
-    return located.select("place_id", best["woeid"].alias("woeid"), best["name"].alias("name"),
-                          best["d"].alias("distance_km")).where(F.col("woeid").isNotNull())
 
 
 def latest_trends(trends: DataFrame) -> DataFrame:
@@ -72,7 +38,7 @@ def latest_trends(trends: DataFrame) -> DataFrame:
 def trend_terms(trends: DataFrame) -> DataFrame:
     """(woeid, name, terms): distinct words of each decoded query; trends without any are left out."""
     decoded = F.coalesce(F.try_url_decode(F.regexp_replace("query", r"\+", " ")), F.col("query"))
-    return trends.select("woeid", "name", F.array_distinct(words_lower(decoded)).alias("terms")).where(F.size("terms") > 0)
+    return trends.select("woeid", "name", F.array_sort(F.array_distinct(words_lower(decoded))).alias("terms")).where(F.size("terms") > 0)
 
 
 def english_tweets(tweets: DataFrame) -> DataFrame:
@@ -80,16 +46,25 @@ def english_tweets(tweets: DataFrame) -> DataFrame:
     return tweets.where(F.col("lang") == "en").dropDuplicates(["tweet_id"])
 
 
-def trend_tweets(trends: DataFrame, tweets: DataFrame, k: int = TWEETS_PER_TREND) -> DataFrame:
-    """(woeid, name, tweet_id, created_at): the k newest English tweets holding
-    every term of a trend, per (woeid, trend name)."""
+def matching_tweets(terms: DataFrame, tweets: DataFrame) -> DataFrame:
+    """(terms, tweet_id, created_at): every English tweet that holds all of ``terms``, for each distinct array."""
     posts = english_tweets(tweets).select("tweet_id", "created_at", F.array_distinct(words_lower(F.col("text"))).alias("words"))
     words = posts.select("tweet_id", F.explode("words").alias("term"))
     spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_posts"))
-    rarest = (trend_terms(trends).select("woeid", "name", "terms", F.explode("terms").alias("term")).join(spread, "term")
-              .groupBy("woeid", "name", "terms").agg(F.min_by("term", F.struct("n_posts", "term")).alias("term")))
-    hits = (rarest.join(words, "term").join(posts, "tweet_id").where(F.size(F.array_except("terms", "words")) == 0)
-            .select("woeid", "name", "tweet_id", "created_at").distinct())
+    rarest = (terms.select("terms", F.explode("terms").alias("term")).distinct().join(spread, "term")
+              .groupBy("terms").agg(F.min_by("term", F.struct("n_posts", "term")).alias("term")))
+    return (rarest.join(words, "term").join(posts, "tweet_id").where(F.size(F.array_except("terms", "words")) == 0)
+            .select("terms", "tweet_id", "created_at"))
+
+
+def trend_tweets(trends: DataFrame, tweets: DataFrame, k: int = TWEETS_PER_TREND) -> DataFrame:
+    """(woeid, name, tweet_id, created_at): the k newest English tweets holding
+    every term of a trend, per (woeid, trend name)."""
+    terms = trend_terms(trends)
+    newest = Window.partitionBy("terms").orderBy(F.desc("created_at"), F.desc("tweet_id"))
+    found = matching_tweets(terms, tweets).withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= k).drop("_r")
+    # Topics of one name may differ in their terms, so their tweets are ranked together once more.
+    hits = terms.join(found, "terms").select("woeid", "name", "tweet_id", "created_at").distinct()
     w = Window.partitionBy("woeid", "name").orderBy(F.desc("created_at"), F.desc("tweet_id"))
     return hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 

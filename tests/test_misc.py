@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from quillmark.operators.recipes import normalize_ingredients
-from quillmark.plans.trends import drop_repeated, nearest_location
+from quillmark.operators.nearest import nearest_location
+from quillmark.plans.trends import drop_repeated
 from quillmark.sources.lines import parse_trial_lines
 
 
