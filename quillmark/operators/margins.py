@@ -62,8 +62,15 @@ def margin_data(rows: DataFrame, size: int, weights: list[float]) -> MarginData:
     return MarginData(blocks, size, np.asarray(weights, float), counts)
 
 
-def _losses(data: MarginData, signs: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted loss sum of each model, and its gradient, in one pass over the rows."""
+def rounded_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hinge loss with a rounded corner and its slope, taken with the opposite sign."""
+    short = 1 - margin
+    slope = np.clip(short / CORNER, 0, 1)
+    return slope * (short - slope * CORNER / 2), slope
+
+
+def loss_sums(data: MarginData, signs: np.ndarray, models: np.ndarray, loss: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sum of each model's ``loss``, and its gradient, in one pass over the rows."""
     shared = data.blocks.context.broadcast((signs, models, data.weights))
 
     def part(blocks: Iterator[Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,9 +80,8 @@ def _losses(data: MarginData, signs: np.ndarray, models: np.ndarray) -> tuple[np
             places, values = np.append(places, models.shape[1] - 1), np.column_stack([values, np.ones(len(values))])  # the intercept comes last
             own = np.flatnonzero(signs[:, group])
             sign = signs[own, group]
-            short = 1 - sign * (values @ models[np.ix_(own, places)].T)
-            slope = np.clip(short / CORNER, 0, 1)
-            losses[own] += weights[group] * (slope * (short - slope * CORNER / 2)).sum(axis=0)
+            lost, slope = loss(sign * (values @ models[np.ix_(own, places)].T))
+            losses[own] += weights[group] * lost.sum(axis=0)
             gradients[np.ix_(own, places)] -= weights[group] * (slope * sign).T @ values
         yield losses, gradients
 
@@ -174,7 +180,7 @@ def fit_margins(data: MarginData, signs: np.ndarray, settings: list[tuple[float,
         total = np.tile(totals, len(group))
 
         def evaluate(which: np.ndarray, models: np.ndarray, signs=all_signs, share=share, total=total) -> tuple[np.ndarray, np.ndarray]:
-            losses, gradients = _losses(data, signs[which], models)
+            losses, gradients = loss_sums(data, signs[which], models, rounded_hinge)
             plain = models.copy()
             plain[:, -1] = 0
             return losses / total[which] + share[which] * (plain ** 2).sum(axis=1) / 2, gradients / total[which, None] + share[which, None] * plain

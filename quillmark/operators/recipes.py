@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType
 
 from quillmark.functions.text import TOKEN_RE
 from quillmark.operators.sampling import top_by_hash
+from quillmark.operators.terms import numbered_terms
 
 # Directions of the landmarks' kernel matrix below this share of the largest are rounding noise.
 RANK_SHARE = 1e-10
@@ -92,8 +93,7 @@ def nystroem_features(weights: DataFrame, keys: DataFrame, key: str, landmark_ke
 def term_features(weights: DataFrame, keys: DataFrame, key: str, scale: float) -> tuple[DataFrame, int]:
     """(key, at, value) with the scaled weight of each of a row's terms, for each of
     ``keys``, and the number of terms. Terms are numbered in their order."""
-    numbered = weights.select("term").distinct().orderBy("term").rdd.map(lambda r: r[0]).zipWithIndex()
-    places = numbered.toDF("term string, at int").persist()
+    places = numbered_terms(weights)
     entries = F.array_sort(F.collect_list(F.struct("at", (F.col("weight") * scale).alias("value"))))
     per = weights.join(places, "term").groupBy(key).agg(entries.alias("e"))
     return keys.select(key).join(per, key, "left").select(

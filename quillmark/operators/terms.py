@@ -49,6 +49,12 @@ def doc_term_presence(df: DataFrame, keys: list[str], text_col: str, stop_words:
     return t.select(*keys, F.explode(allg).alias("term"))
 
 
+def numbered_terms(terms: DataFrame) -> DataFrame:
+    """(term, at): the distinct terms numbered from 0 in their order."""
+    ordered = terms.select("term").distinct().orderBy("term").rdd.map(lambda r: r[0]).zipWithIndex()
+    return ordered.toDF("term string, at int").persist()
+
+
 def ngram_counts(posts: DataFrame, key: str, text_col: str, stop_words: list[str] | None = None,
                  orders: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """(key, n, term, count) over each post's terms, n-grams within one post."""

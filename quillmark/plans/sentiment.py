@@ -9,17 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import clean_social_text
 from quillmark.operators import naive_bayes as NB
-from quillmark.operators.fitting import sized_for_fit
+from quillmark.operators.logistic import LogisticSetting, fit_logistic, presence_features, term_places
+from quillmark.operators.margins import margin_data, margins
 from quillmark.operators.sampling import holdout_split, sample_exact
-from quillmark.operators.terms import doc_term_presence, english_stop_words, text_terms
+from quillmark.operators.terms import doc_term_presence, english_stop_words
 from quillmark.session import new_output
 from quillmark.sources.lines import parse_delimited_corpus, parse_id_text
 from quillmark.sources.tables import read_table
@@ -128,48 +126,33 @@ def sentiment_complement_nb(spark: SparkSession, folder: str, model_path: str |
                        model_path=model_path or new_output(spark, "complement_nb"))
 
 
-def _vectorise(train: DataFrame, rows: list[DataFrame], stop_words=None):
-    """Binary presence vectors over the training vocabulary (vocabulary-sized
-    state only, as MLlib's dense coefficients need it anyway)."""
-    def with_terms(df):
-        return df.withColumn("_terms", text_terms(clean_social_text(F.col("text")), stop_words))
-    vocab = sorted(r["term"] for r in with_terms(train).select(F.explode("_terms").alias("term"))
-                   .distinct().collect())
-    cv = CountVectorizerModel.from_vocabulary(vocab or ["\u0000"], inputCol="_terms", outputCol="features",
-                                              binary=True)
-    return vocab, [cv.transform(with_terms(df)).drop("_terms") for df in [train] + rows]
-
-
-def fit_logistic(train_vec: DataFrame, n_train: int, C: float, fit_intercept: bool = True,
-                 intercept_scaling: float | None = None):
-    """L2 logistic regression minimising 0.5*|w|^2 + C * sum of losses.
-
-    MLlib minimises mean loss + regParam/2 * |w|^2, so regParam = 1/(C*n).
-    With ``intercept_scaling`` the intercept is a penalised constant feature.
-    """
-    lr = LogisticRegression(featuresCol="features", labelCol="_y", regParam=1.0 / (C * max(n_train, 1)),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=fit_intercept,
-                            maxIter=500, tol=1e-9, family="binomial")
-    return lr.fit(train_vec)
+def predict_logistic(train: DataFrame, rows: DataFrame, settings: list[LogisticSetting], stop_words=None) -> tuple[DataFrame, list[str]]:
+    """(file_name, line_no, margins) of ``rows``: the log-odds of the alphabetically last
+    label under each setting, fitted on ``train``; and the labels in order."""
+    labels = sorted(r[0] for r in train.select("sentiment").distinct().collect())
+    terms = _presence(train, stop_words)
+    places, size = term_places(terms)
+    side = (F.col("sentiment") == labels[-1]).cast("int").alias("class")
+    data = margin_data(presence_features(train.select(*KEYS, side), terms, KEYS, places), size, [1.0, 1.0])
+    models = fit_logistic(data, settings)
+    data.release()
+    found = presence_features(rows.select(*KEYS), _presence(rows, stop_words), KEYS, places)
+    return found.select(*KEYS, margins(rows.sparkSession, F.col("at"), F.col("value"), models).alias("margins")), labels
 
 
-def _label_index(df: DataFrame, positive: str) -> DataFrame:
-    return df.withColumn("_y", (F.col("sentiment") == positive).cast("double"))
+def _logistic_labels(train: DataFrame, rows: DataFrame, setting: LogisticSetting, stop_words=None) -> DataFrame:
+    """(file_name, line_no, probability, prediction) of ``rows`` under one setting."""
+    found, labels = predict_logistic(train, rows, [setting], stop_words)
+    likely = found.select(*KEYS, (1 / (1 + F.exp(-F.col("margins")[0]))).alias("probability"))
+    return likely.withColumn("prediction", F.when(F.col("probability") >= 0.5, labels[-1]).otherwise(labels[0]))
 
 
 def sentiment_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """L2 logistic regression (C = 100) on binary presence; probability of the
     alphabetically last label and the predicted label per unlabelled line."""
-    train = corpus(spark, folder)
-    labels = sorted(r[0] for r in train.select("sentiment").distinct().collect())
-    pos, neg = labels[-1], labels[0]
-    _, (tv, sv) = _vectorise(train, [scoring(spark, folder)])
-    n = train.count()
-    tv = sized_for_fit(_label_index(tv, pos), n)
-    model = fit_logistic(tv, n, LOGREG_C)
-    out = model.transform(sv).select(*KEYS, "id", vector_to_array("probability")[1].alias("probability"))
-    tv.unpersist()
-    return out.withColumn("prediction", F.when(F.col("probability") >= 0.5, F.lit(pos)).otherwise(F.lit(neg)))
+    rows = scoring(spark, folder)
+    found = _logistic_labels(corpus(spark, folder), rows, LogisticSetting(LOGREG_C))
+    return rows.select(*KEYS, "id").join(found, KEYS)
 
 
 MODELS = ["logreg", "bernoulli_nb", "complement_nb"]
@@ -177,14 +160,8 @@ MODELS = ["logreg", "bernoulli_nb", "complement_nb"]
 
 def _predict_all(train: DataFrame, rows: DataFrame, stop_words) -> DataFrame:
     """Predictions of the three final models for ``rows``."""
-    labels = sorted(r[0] for r in train.select("sentiment").distinct().collect())
-    pos, neg = labels[-1], labels[0]
-    _, (tv, sv) = _vectorise(train, [rows], stop_words)
-    n = train.count()
-    tv = sized_for_fit(_label_index(tv, pos), n)
-    lr = fit_logistic(tv, n, LOGREG_C)
-    p_lr = lr.transform(sv).select(*KEYS, F.lit("logreg").alias("model"), F.when(
-        vector_to_array("probability")[1] >= 0.5, F.lit(pos)).otherwise(F.lit(neg)).alias("prediction"))
+    p_lr = _logistic_labels(train, rows, LogisticSetting(LOGREG_C), stop_words).select(
+        *KEYS, F.lit("logreg").alias("model"), "prediction")
     p_b = _nb_predict(train, rows, "bernoulli", BERNOULLI_ALPHA, False, stop_words).select(
         *KEYS, F.lit("bernoulli_nb").alias("model"), "prediction")
     p_c = _nb_predict(train, rows, "complement", COMPLEMENT_ALPHA, True, stop_words).select(
@@ -221,9 +198,10 @@ def sentiment_train_and_score(spark: SparkSession, folder: str, out_dir: str | N
 
 
 def write_prediction_files(predictions: DataFrame, out_dir: str) -> None:
-    """One tab-separated file set per (input file, model): id and prediction, no header."""
-    (predictions.select("file_name", "model", "id", "prediction")
-     .write.partitionBy("file_name", "model")
+    """One tab-separated file per (input file, model), in line order: id and prediction, no
+    header. One task streams a file's rows to disk and never holds them all."""
+    (predictions.repartition("file_name", "model").sortWithinPartitions("file_name", "model", "line_no")
+     .select("file_name", "model", "id", "prediction").write.partitionBy("file_name", "model")
      .option("sep", "\t").option("header", False).option("quote", "\u0000").csv(out_dir))
 
 
