@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmark.functions.text import words_lower
@@ -35,10 +35,15 @@ def latest_trends(trends: DataFrame) -> DataFrame:
         F.col("t.query").alias("query"), F.col("t.tweet_volume").alias("tweet_volume"))
 
 
+def query_terms(query: Column) -> Column:
+    """The distinct words of a URL-encoded query, in order."""
+    decoded = F.coalesce(F.try_url_decode(F.regexp_replace(query, r"\+", " ")), query)
+    return F.array_sort(F.array_distinct(words_lower(decoded)))
+
+
 def trend_terms(trends: DataFrame) -> DataFrame:
     """(woeid, name, terms): distinct words of each decoded query; trends without any are left out."""
-    decoded = F.coalesce(F.try_url_decode(F.regexp_replace("query", r"\+", " ")), F.col("query"))
-    return trends.select("woeid", "name", F.array_sort(F.array_distinct(words_lower(decoded))).alias("terms")).where(F.size("terms") > 0)
+    return trends.select("woeid", "name", query_terms(F.col("query")).alias("terms")).where(F.size("terms") > 0)
 
 
 def english_tweets(tweets: DataFrame) -> DataFrame:
