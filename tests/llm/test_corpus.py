@@ -163,6 +163,14 @@ def test_graph_grows_from_few_random_neighbours(spark):
     assert recall(0) < 0.05 and recall(12) > 0.9
 
 
+def test_graph_compares_no_pair_twice_at_one_place(spark):
+    vectors = np.random.default_rng(5).normal(0, 1, (6, 8))
+    codes = graph_search._codes(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>"))
+    members = codes.withColumns({"floor": F.lit(float("-inf")), "fresh": F.col("node") >= 4})
+    met = graph_search._meet(members.groupBy().agg(F.collect_list(F.struct("node", "code", "floor", "fresh")).alias("members")), 6).collect()
+    assert {(r["node"], x["id"]) for r in met for x in r["near"]} == {(a, b) for a in range(6) for b in range(6) if a != b and max(a, b) >= 4}
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     import os
 
