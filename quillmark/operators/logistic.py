@@ -57,9 +57,9 @@ def _curvature(data: MarginData) -> np.ndarray:
     """How strongly each coefficient at zero bends the loss sum; the intercept comes last."""
     def part(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
         total = np.zeros(data_size + 1)
-        for group, places, values in blocks:
-            total[places] += weights[group] * (values ** 2).sum(axis=0) / 4
-            total[-1] += weights[group] * len(values) / 4
+        for block in blocks:
+            total[block.places] += weights[block.group] * np.bincount(block.column, block.values ** 2, len(block.places)) / 4
+            total[-1] += weights[block.group] * block.count / 4
         yield total
 
     data_size, weights = data.size, data.weights

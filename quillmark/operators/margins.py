@@ -38,7 +38,7 @@ MAX_PASSES = 2000
 
 @dataclass(frozen=True)
 class MarginData:
-    """Rows as blocks (class, features that occur, their values), and the sum of row weights of each class."""
+    """Rows as blocks, what a row of each class weighs, and how many rows each class has."""
 
     blocks: RDD
     size: int
@@ -57,7 +57,7 @@ def margin_data(rows: DataFrame, size: int, weights: list[float]) -> MarginData:
     """
     blocks = feature_blocks(rows)
     counts = np.zeros(len(weights))
-    for group, count in blocks.map(lambda b: (b[0], len(b[2]))).reduceByKey(lambda a, b: a + b).collect():
+    for group, count in blocks.map(lambda b: (b.group, b.count)).reduceByKey(lambda a, b: a + b).collect():
         counts[group] = count
     return MarginData(blocks, size, np.asarray(weights, float), counts)
 
@@ -76,13 +76,15 @@ def loss_sums(data: MarginData, signs: np.ndarray, models: np.ndarray, loss: Cal
     def part(blocks: Iterator[Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         signs, models, weights = shared.value
         losses, gradients = np.zeros(len(models)), np.zeros_like(models)
-        for group, places, values in blocks:
-            places, values = np.append(places, models.shape[1] - 1), np.column_stack([values, np.ones(len(values))])  # the intercept comes last
-            own = np.flatnonzero(signs[:, group])
-            sign = signs[own, group]
-            lost, slope = loss(sign * (values @ models[np.ix_(own, places)].T))
-            losses[own] += weights[group] * lost.sum(axis=0)
-            gradients[np.ix_(own, places)] -= weights[group] * (slope * sign).T @ values
+        for block in blocks:
+            own = np.flatnonzero(signs[:, block.group])
+            if not len(own):
+                continue
+            sign, weight, seen = signs[own, block.group], weights[block.group], np.ix_(own, block.places)
+            lost, slope = loss(sign * (block.times(models[seen].T) + models[own, -1]))  # the intercept comes last
+            losses[own] += weight * lost.sum(axis=0)
+            gradients[seen] -= weight * block.turned_times(slope * sign).T
+            gradients[own, -1] -= weight * (slope * sign).sum(axis=0)
         yield losses, gradients
 
     total = data.blocks.mapPartitions(part).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quillmark.operators.fitting import feature_blocks
 from quillmark.operators.logistic import LogisticSetting, fit_logistic, presence_features, term_places
 from quillmark.operators.margins import margin_data
 
@@ -44,3 +46,14 @@ def test_unknown_terms_and_rows_without_terms(spark):
     terms = spark.createDataFrame([(1, "b"), (1, "a"), (2, "new")], "id long, term string")
     got = {r["id"]: (r["at"], r["value"]) for r in presence_features(rows, terms, ["id"], places).collect()}
     assert got == {1: ([0, 1], [1.0, 1.0]), 2: ([], []), 3: ([], [])}
+
+
+def test_blocks_keep_only_the_features_of_each_row(spark):
+    rows = spark.range(512, numPartitions=1).select((F.col("id") % 2).cast("int").alias("class"), F.array(F.col("id"), F.lit(9999)).alias("at"), F.array(F.lit(2.0), F.lit(3.0)).alias("value"))
+    blocks = feature_blocks(rows).collect()
+    assert sum(b.count for b in blocks) == 512 and {b.group for b in blocks} == {0, 1}
+    assert sum(x.nbytes for b in blocks for x in (b.places, b.row, b.column, b.values)) < 50 * 512
+    for b in blocks:
+        for width in (2, 40):  # fewer and more vectors than a filled block is made for
+            assert np.allclose(b.times(np.ones((len(b.places), width))), 5.0)
+            assert np.allclose(b.turned_times(np.ones((b.count, width))).sum(axis=0), 5.0 * b.count)
