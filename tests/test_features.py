@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import brute
+from quillmark.plans import text_features
 from quillmark.functions.text import POST_COUNTS, with_post_features
 from quillmark.operators.profiles import author_style_profile, capped_comments, running_rates
 
@@ -107,3 +108,12 @@ def test_profiles_match_brute_on_tables(spark, sf0001):
         exp = brute.style_profile(texts)
         for k, v in exp.items():
             assert math.isclose(got[a][k], v, rel_tol=1e-9, abs_tol=1e-9), (a, k)
+
+
+def test_terms_of_busy_and_other_authors_are_counted_alike(spark, monkeypatch):
+    rows = [(a, i, 1, text) for a, texts in (("ann", ["red fox", "red fox", "a red fox"]), ("bob", ["red fox", None])) for i, text in enumerate(texts)] + [(None, 9, 1, "red fox")]
+    comments = spark.createDataFrame(rows, "author string, comment_id int, created_at int, text_body string")
+    expected = {("ann", 1, "red", 3), ("ann", 1, "fox", 3), ("ann", 2, "red fox", 3), ("bob", 1, "red", 1), ("bob", 1, "fox", 1), ("bob", 2, "red fox", 1)}
+    for limit in (0, 2, 100):
+        monkeypatch.setattr(text_features, "BUSY_POSTS", limit)
+        assert {tuple(r) for r in text_features.term_counts(comments).collect()} == expected
