@@ -9,6 +9,7 @@ import brute
 from quillmark.plans import text_features
 from quillmark.functions.text import POST_COUNTS, with_post_features
 from quillmark.operators.profiles import author_style_profile, capped_comments, running_rates
+from quillmark.operators.terms import top_vocabulary
 
 TEXTS = [
     "see (http://a.com/x.png) now",
@@ -117,3 +118,9 @@ def test_terms_of_busy_and_other_authors_are_counted_alike(spark, monkeypatch):
     for limit in (0, 2, 100):
         monkeypatch.setattr(text_features, "BUSY_POSTS", limit)
         assert {tuple(r) for r in text_features.term_counts(comments).collect()} == expected
+
+
+def test_vocabulary_shuffles_all_terms_only_once(spark):
+    counts = spark.createDataFrame([("a", 1, "red", 2)], "author string, n int, term string, count long")
+    plan = top_vocabulary(counts, "author", 10_000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by term, and then the best terms by n
