@@ -4,8 +4,10 @@ on rows built here (including empty, null, whitespace-only and odd text)."""
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import brute
+import pytest
 from quillmark.plans import text_features
 from quillmark.functions.text import POST_COUNTS, with_post_features
 from quillmark.operators.profiles import author_style_profile, capped_comments, running_rates
@@ -120,6 +122,20 @@ def test_terms_of_busy_and_other_authors_are_counted_alike(spark, monkeypatch):
         assert {tuple(r) for r in text_features.term_counts(comments).collect()} == expected
 
 
+def test_tfidf_of_authors_keeps_no_ngrams_in_storage(spark, tmp_path, monkeypatch):
+    texts = [("ann", "red fox red"), ("ann", "fox http://a.example/fox"), ("bob", "red owl"), ("bob", "owl"), ("cat", "x"), (None, "owl")]
+    rows = [(i, "hot", author, text, datetime(2026, 1, 1)) for i, (author, text) in enumerate(texts)]
+    spark.createDataFrame(rows, "comment_id long, collection string, author string, text_body string, created_at timestamp").write.parquet(str(tmp_path / "comments.parquet"))
+    held = len(spark.sparkContext._jsc.getPersistentRDDs())
+    for busy in (50_000, 1):  # the second time, both authors' terms are counted by many tasks
+        monkeypatch.setattr(text_features, "BUSY_POSTS", busy)
+        got = {(r["author"], r["term"]): r["weight"] for r in text_features.author_tfidf(spark, str(tmp_path)).where("n = 1").collect()}
+        rare = math.log(3 / 2) + 1  # two authors have terms, and one of them has this one
+        ann, bob = math.hypot(2, 2 * rare), math.hypot(1, 2 * rare)
+        assert got == pytest.approx({("ann", "red"): 2 / ann, ("ann", "fox"): 2 * rare / ann, ("bob", "red"): 1 / bob, ("bob", "owl"): 2 * rare / bob})
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == held
+
+
 def test_vocabulary_shuffles_all_terms_only_once(spark):
     counts = spark.createDataFrame([("a", 1, "red", 2)], "author string, n int, term string, count long")
     plan = top_vocabulary(counts, "author", 10_000)._jdf.queryExecution().executedPlan().toString()
