@@ -43,7 +43,8 @@ class Block:
     values: np.ndarray
 
     @cached_property
-    def _filled(self) -> np.ndarray:
+    def filled(self) -> np.ndarray:
+        """The rows with a column for each of ``places``."""
         filled = np.zeros((self.count, len(self.places)))
         filled[self.row, self.column] = self.values
         return filled
@@ -51,13 +52,13 @@ class Block:
     def times(self, vectors: np.ndarray) -> np.ndarray:
         """The rows times ``vectors``, which have a row for each of ``places``."""
         if vectors.shape[1] >= FILL_FROM:
-            return self._filled @ vectors
+            return self.filled @ vectors
         return np.column_stack([np.bincount(self.row, self.values * v[self.column], self.count) for v in vectors.T])
 
     def turned_times(self, vectors: np.ndarray) -> np.ndarray:
         """The transposed rows times ``vectors``, which have a row for each row of the block."""
         if vectors.shape[1] >= FILL_FROM:
-            return self._filled.T @ vectors
+            return self.filled.T @ vectors
         return np.column_stack([np.bincount(self.column, self.values * v[self.row], len(self.places)) for v in vectors.T])
 
 

@@ -21,6 +21,8 @@ from quillmark.operators.terms import numbered_terms
 
 #: Share of its length at the start to which a fit's gradient must shrink.
 TOLERANCE = 1e-6
+#: So many of the most frequent terms are scaled by how they bend the loss together, all others each by itself.
+FREQUENT = 1000
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,35 @@ def _curvature(data: MarginData) -> np.ndarray:
     return data.blocks.mapPartitions(part).treeReduce(np.add)
 
 
+def _joint_curvature(data: MarginData, places: np.ndarray) -> np.ndarray:
+    """How the coefficients at ``places`` bend the loss sum together, at zero."""
+    def part(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+        total, position = np.zeros((len(places), len(places))), np.full(size + 1, -1)
+        position[places] = np.arange(len(places))
+        for block in blocks:
+            own = position[np.append(block.places, size)]
+            held = np.column_stack([block.filled, np.ones(block.count)])[:, own >= 0]
+            own = own[own >= 0]
+            total[np.ix_(own, own)] += weights[block.group] / 4 * (held.T @ held)
+        yield total
+
+    size, weights = data.size, data.weights
+    return data.blocks.mapPartitions(part).treeReduce(np.add)
+
+
 def fit_logistic(data: MarginData, settings: list[LogisticSetting], tolerance: float = TOLERANCE) -> np.ndarray:
     """A row of coefficients per setting, the intercept last. Class 1 is the positive one, class 0 the other.
 
-    Frequent terms bend the loss far more than rare ones, so the solver works on
-    coefficients scaled by their curvature, which saves it most of its passes.
+    Frequent terms bend the loss far more than rare ones, and many of them occur together. So the
+    solver works on coefficients scaled by their curvature, for the most frequent
+    terms by their joint one, which saves it most of its passes.
     """
     total = max(1.0, float(data.weights @ data.counts))
     at_once, models = max(1, COEFFICIENTS // (data.size + 1)), []
     curvature = _curvature(data) / total
+    together = min(FREQUENT, int((COEFFICIENTS / max(1, min(at_once, len(settings)))) ** 0.5))
+    top = np.sort(np.argsort(-curvature, kind="stable")[:together])
+    joint = _joint_curvature(data, top) / total
     for start in range(0, len(settings), at_once):
         group = settings[start:start + at_once]
         share = np.array([1 / (s.C * total) for s in group])
@@ -84,16 +106,26 @@ def fit_logistic(data: MarginData, settings: list[LogisticSetting], tolerance: f
         constant = np.ones_like(penalty)
         constant[:, -1] = scaling
         steps = 1 / np.sqrt(curvature * constant ** 2 + share[:, None])
+        bends = joint * constant[:, top, None] * constant[:, None, top]
+        least = share + 1e-12 * bends.max(axis=(1, 2))  # above rounding errors
+        turns = np.linalg.inv(np.linalg.cholesky(bends + least[:, None, None] * np.eye(len(top)))).transpose(0, 2, 1)
 
-        def evaluate(which: np.ndarray, points: np.ndarray, penalty=penalty, constant=constant, steps=steps) -> tuple[np.ndarray, np.ndarray]:
+        def unscaled(which: np.ndarray, points: np.ndarray, steps=steps, turns=turns) -> np.ndarray:
             plain = points * steps[which]
+            plain[:, top] = (turns[which] @ points[:, top, None])[:, :, 0]
+            return plain
+
+        def evaluate(which: np.ndarray, points: np.ndarray, penalty=penalty, constant=constant, steps=steps, turns=turns, unscaled=unscaled) -> tuple[np.ndarray, np.ndarray]:
+            plain = unscaled(which, points)
             losses, gradients = loss_sums(data, np.tile([-1, 1], (len(which), 1)), plain * constant[which], logistic_loss)
             value = losses / total + (penalty[which] * plain ** 2).sum(axis=1) / 2
-            return value, (gradients * constant[which] / total + penalty[which] * plain) * steps[which]
+            gradients = gradients * constant[which] / total + penalty[which] * plain
+            scaled = gradients * steps[which]
+            scaled[:, top] = (gradients[:, None, top] @ turns[which])[:, 0]
+            return value, scaled
 
         found, reached = minimise(evaluate, (len(group), data.size + 1), [[tolerance]] * len(group))
-        fitted = np.array([f[tolerance] for f in found]) * steps * constant
-        models.append(fitted)
+        models.append(unscaled(np.arange(len(group)), np.array([f[tolerance] for f in found])) * constant)
         for setting in (s for s, ended in zip(group, reached, strict=True) if not ended):
             logging.getLogger(__name__).warning("%s stopped before its gradient shrank to %s", setting, tolerance)
     return np.concatenate(models)

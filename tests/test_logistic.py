@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quillmark.operators import logistic
 from quillmark.operators.fitting import feature_blocks
 from quillmark.operators.logistic import LogisticSetting, fit_logistic, presence_features, term_places
 from quillmark.operators.margins import margin_data
@@ -40,6 +41,21 @@ def test_settings_fitted_together_equal_newton_steps(spark):
         assert got == pytest.approx(_newton(held.astype(float), side, setting.C, setting.scaling), abs=2e-3)
 
 
+def test_terms_that_occur_together_take_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    topic = rng.random((600, 1)) < 0.5
+    held = rng.random((600, 30)) < np.where(topic, 0.97, 0.03)
+    side = (rng.random(600) < 0.2 + 0.6 * held[:, 0]).astype(int)
+    rows = spark.createDataFrame([(int(s), np.flatnonzero(h).tolist(), [1.0] * int(h.sum())) for s, h in zip(side, held, strict=True)], "class int, at array<int>, value array<double>")
+    passes, sums = [], logistic.loss_sums
+    monkeypatch.setattr(logistic, "loss_sums", lambda *given: passes.append(1) or sums(*given))
+    data = margin_data(rows, 30, [1.0, 1.0])
+    (fitted,) = fit_logistic(data, [LogisticSetting(100.0)])
+    data.release()
+    assert fitted == pytest.approx(_newton(held.astype(float), side, 100.0, None), abs=1e-3)
+    assert len(passes) < 20
+
+
 def test_unknown_terms_and_rows_without_terms(spark):
     places = spark.createDataFrame([("a", 0), ("b", 1)], "term string, at int")
     rows = spark.createDataFrame([(1,), (2,), (3,)], "id long")
