@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quillmark.operators import authors, axis_models, metrics, model_versions
+from quillmark.operators import authors, axis_models, metrics, model_versions, postag
+from quillmark.plans import axes
 from quillmark.sources import json_records
 
 
@@ -74,3 +75,17 @@ def test_a_missing_feature_stops_the_scoring(spark):
     assert row["p1"] == pytest.approx(1 / (1 + 2.718281828459045 ** -(0.25 + 1.0 + 2.0 - 6.0)))
     with pytest.raises(Exception, match="EI model needs 2 profile features"):
         axis_models.score_axis(base, None, model).collect()
+
+
+def test_scoring_plans_hold_no_lexicon(spark, monkeypatch):
+    plans = []
+
+    def score(base, grams, models):
+        plans.extend(rows._jdf.queryExecution().optimizedPlan().toString() for rows in (base, grams))
+        return base.select("doc", F.lit("EI").alias("axis"), F.lit("I").alias("letter"), F.lit(0.5).alias("probability"))
+
+    monkeypatch.setattr(axes, "_lexicon", lambda *_: postag.Lexicon({"NN": ["harbour"]}))
+    monkeypatch.setattr(axes, "_models", lambda *_: {})
+    monkeypatch.setattr(axis_models, "score_all_axes", score)
+    axes.score_documents(spark, "", spark.createDataFrame([("d", "1", "a harbour town")], "doc string, post string, text_body string"))
+    assert len(plans) == 2 and not any("harbour" in plan or "regexp" in plan for plan in plans)
