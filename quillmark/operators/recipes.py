@@ -1,9 +1,8 @@
 """Recipe ingredients: normalisation, lemmatisation and kernel features.
 
 Kernel models are approximated with landmarks (Nystroem's method): a bounded
-set of training recipes, picked by seeded hash, whose dot products with every
-recipe come from one join on term (the landmark side has a fixed size, so it is
-broadcast). A recipe's kernel values with the landmarks, times the inverse square
+set of training recipes, picked by seeded hash, whose term weights every task
+holds (their number is fixed), so a recipe's dot products with all of them need its own terms only. A recipe's kernel values with the landmarks, times the inverse square
 root of the landmarks' own kernel matrix, are features whose inner products
 approximate the kernel. The linear kernel needs no landmarks: its features are
 the sparse term weights themselves.
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from quillmark.functions.text import TOKEN_RE
+from quillmark.operators.fitting import BLOCK_ROWS
 from quillmark.operators.sampling import top_by_hash
 from quillmark.operators.terms import numbered_terms
 
@@ -49,55 +49,63 @@ def normalize_ingredients(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def landmark_features(weights: DataFrame, keys: DataFrame, key: str, landmark_keys: DataFrame,
-                      gamma: float, n_landmarks: int) -> DataFrame:
-    """(key, at, value) with one RBF kernel value per landmark for each of ``keys``,
-    those of rows without any term too.
+                      gamma: float, n_landmarks: int, turn: np.ndarray | None = None) -> DataFrame:
+    """``keys`` with ``at`` and ``value``: one RBF kernel value per landmark, for rows
+    without any term too. With ``turn``, the values are multiplied by this matrix.
 
     ``weights``: key, term, weight (sparse rows). ``landmark_keys``: the
-    landmark rows' keys with an index ``lm`` in 0..n_landmarks-1.
+    landmark rows' keys with an index ``lm`` in 0..n_landmarks-1. Only a row's own terms
+    are shuffled; its kernel values arise where they are together.
     """
-    lm_terms = weights.join(F.broadcast(landmark_keys), key).select("lm", "term", F.col("weight").alias("lw"))
-    dots = (weights.join(F.broadcast(lm_terms), "term")
-            .groupBy(key, "lm").agg(F.sum(F.col("weight") * F.col("lw")).alias("dot")))
-    sq = weights.groupBy(key).agg(F.sum(F.col("weight") * F.col("weight")).alias("sq"))
-    lm_sq = {r["lm"]: r["sq"] for r in sq.join(F.broadcast(landmark_keys), key).select("lm", "sq").collect()}
-    lm_sq_arr = F.array(*[F.lit(float(lm_sq.get(i, 0.0))) for i in range(n_landmarks)])
-    per = dots.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lm", "dot"))).alias("dm"))
-    idx = F.sequence(F.lit(0), F.lit(n_landmarks - 1))
-    vals = F.transform(idx, lambda i: F.exp(-gamma * (F.col("sq") + lm_sq_arr[i]
-                                                      - 2.0 * F.coalesce(F.col("dm")[i], F.lit(0.0)))))
-    full = keys.select(key).join(sq, key, "left").join(per, key, "left").select(
-        key, F.coalesce("sq", F.lit(0.0)).alias("sq"), "dm")
-    return full.select(key, idx.alias("at"), vals.alias("value"))
+    spark = weights.sparkSession
+    own = weights.join(F.broadcast(landmark_keys.select(key, "lm")), key).select("lm", "term", "weight").collect()  # landmarks only
+    places = {term: i for i, term in enumerate(sorted({r["term"] for r in own}))}
+    landmarks = np.zeros((len(places), n_landmarks))
+    for r in own:
+        landmarks[places[r["term"]], r["lm"]] += r["weight"]
+    known = spark.createDataFrame(list(places.items()), "term string, place int")
+    entry = F.when(F.col("place").isNotNull(), F.struct("place", F.col("weight").cast("double").alias("weight")))
+    rows = weights.join(F.broadcast(known), "term", "left").groupBy(key).agg(
+        F.sum(F.col("weight") * F.col("weight")).cast("double").alias("_square"), F.collect_list(entry).alias("_held"))
+    shared = spark.sparkContext.broadcast((landmarks, (landmarks ** 2).sum(axis=0), turn))
+
+    @F.pandas_udf("array<double>")
+    def kernels(squares: pd.Series, places: pd.Series, weights: pd.Series) -> pd.Series:
+        landmarks, lengths, turn = shared.value
+        found = []
+        for start in range(0, len(squares), BLOCK_ROWS):
+            part = slice(start, start + BLOCK_ROWS)
+            products = np.array([w @ landmarks[p] if p is not None and len(p) else np.zeros(len(lengths)) for p, w in zip(places[part], weights[part], strict=True)])
+            values = np.exp(-gamma * (squares[part].to_numpy()[:, None] + lengths - 2 * products))
+            found += list(values if turn is None else values @ turn)
+        return pd.Series(found, dtype=object)
+
+    width = n_landmarks if turn is None else turn.shape[1]
+    at = F.sequence(F.lit(0), F.lit(width - 1)) if width else F.array().cast("array<int>")
+    value = kernels(F.coalesce("_square", F.lit(0.0)), F.col("_held.place"), F.col("_held.weight"))
+    return keys.join(rows, key, "left").select(*keys.columns, at.alias("at"), value.alias("value"))
 
 
 def nystroem_features(weights: DataFrame, keys: DataFrame, key: str, landmark_keys: DataFrame, gamma: float) -> tuple[DataFrame, int]:
-    """(key, at, value) for each of ``keys``, and the number of features. The
+    """``keys`` with ``at`` and ``value``, and the number of features. The
     features' inner products approximate exp(-gamma * |x - y|^2); between landmarks they equal it."""
     count = landmark_keys.count()
-    own = landmark_features(weights, landmark_keys.select(key), key, landmark_keys, gamma, count).join(landmark_keys, key)
+    own = landmark_features(weights, landmark_keys, key, landmark_keys, gamma, count)
     matrix = np.array([r["value"] for r in own.select("lm", "value").orderBy("lm").collect()]).reshape(count, count)  # landmarks only
     values, vectors = np.linalg.eigh((matrix + matrix.T) / 2)
     kept = values > RANK_SHARE * values.max(initial=0)  # equal landmarks add nothing
-    shared = weights.sparkSession.sparkContext.broadcast(vectors[:, kept] / np.sqrt(values[kept]))
-
-    @F.pandas_udf("array<double>")
-    def project(kernels: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(kernels) @ shared.value) if len(kernels) else [])
-
-    size = int(kept.sum())
-    found = landmark_features(weights, keys, key, landmark_keys, gamma, count)
-    return found.select(key, F.sequence(F.lit(0), F.lit(size - 1)).alias("at"), project("value").alias("value")), size
+    turn = vectors[:, kept] / np.sqrt(values[kept])
+    return landmark_features(weights, keys, key, landmark_keys, gamma, count, turn), int(kept.sum())
 
 
 def term_features(weights: DataFrame, keys: DataFrame, key: str, scale: float) -> tuple[DataFrame, int]:
-    """(key, at, value) with the scaled weight of each of a row's terms, for each of
-    ``keys``, and the number of terms. Terms are numbered in their order."""
+    """``keys`` with ``at`` and ``value``, the scaled weight of each of a row's terms,
+    and the number of terms. Terms are numbered in their order."""
     places = numbered_terms(weights)
     entries = F.array_sort(F.collect_list(F.struct("at", (F.col("weight") * scale).alias("value"))))
     per = weights.join(places, "term").groupBy(key).agg(entries.alias("e"))
-    return keys.select(key).join(per, key, "left").select(
-        key, F.coalesce("e.at", F.array().cast("array<int>")).alias("at"),
+    return keys.join(per, key, "left").select(
+        *keys.columns, F.coalesce("e.at", F.array().cast("array<int>")).alias("at"),
         F.coalesce("e.value", F.array().cast("array<double>")).alias("value")), places.count()
 
 

@@ -104,16 +104,12 @@ def cuisine_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(weights: DataFrame, keys: DataFrame, train_keys: DataFrame, kernel: str, gamma: float) -> tuple[DataFrame, int]:
-    """(recipe_id, at, value) for each of ``keys``, and the length of the feature vectors."""
+    """``keys`` with ``at`` and ``value``, and the length of the feature vectors."""
     if kernel == "rbf":
         return R.nystroem_features(weights, keys, KEY, R.pick_landmarks(train_keys, KEY, N_LANDMARKS, LANDMARK_SEED), gamma)
     return R.term_features(weights, keys, KEY, gamma ** 0.5)
 
 
-def _both(labelled: DataFrame, to_score: DataFrame) -> DataFrame:
-    return labelled.select(KEY).union(to_score.select(KEY)).distinct()
-
-
 def _argmax_label(scores: list[tuple[str, Column]]) -> Column:
     """Label of the highest score; ties go to the earlier label in the list."""
     best = F.greatest(*[sc for _, sc in scores]) if len(scores) > 1 else scores[0][1]
@@ -124,15 +120,19 @@ def _argmax_label(scores: list[tuple[str, Column]]) -> Column:
 
 
 def _margin_inputs(labelled: DataFrame, to_score: DataFrame, weights: DataFrame, gamma: float, kernel: str, balanced: bool) -> tuple[list[str], MarginData, DataFrame]:
-    """The cuisines in order, the labelled recipes ready to fit on, and the features of those to score."""
+    """The cuisines in order, the labelled recipes ready to fit on, and the features of those to score.
+
+    Rows bring their class along, as feature vectors are too long to be shuffled for it.
+    """
     sizes = {r["cuisine"]: r["weight"] for r in class_weights(labelled).collect()}
     classes = sorted(sizes)
     number = F.array_position(F.array(*map(F.lit, classes)), F.col("cuisine")) - 1 if classes else F.lit(0)
-    found, size = _features(weights, _both(labelled, to_score), labelled, kernel, gamma)
+    known = labelled.select(KEY, number.cast("int").alias("class"))
+    keys = known.union(to_score.select(KEY).distinct().withColumn("class", F.lit(None).cast("int")))
+    found, size = _features(weights, keys, labelled, kernel, gamma)
     found = saved(found)
-    train = found.join(labelled.select(KEY, "cuisine"), KEY).select(number.cast("int").alias("class"), "at", "value")
-    data = margin_data(train, size, [sizes[c] if balanced else 1.0 for c in classes])
-    return classes, data, found.join(to_score.select(KEY), KEY, "left_semi")
+    data = margin_data(found.where(F.col("class").isNotNull()), size, [sizes[c] if balanced else 1.0 for c in classes])
+    return classes, data, found.where(F.col("class").isNull())
 
 
 def fit_predict_ovr(labelled: DataFrame, to_score: DataFrame, weights: DataFrame,
@@ -179,7 +179,7 @@ def fit_predict_ovo(labelled: DataFrame, to_score: DataFrame, weights: DataFrame
 
 
 def _classification_inputs(spark, folder):
-    counts = term_counts(normalized(spark, folder))
+    counts = saved(term_counts(normalized(spark, folder)))
     labelled = recipe_min_ingredients(spark, folder).select(KEY, "cuisine")
     return counts, labelled
 
@@ -209,7 +209,7 @@ def cuisine_cross_validation(spark: SparkSession, folder: str, k: int = 3, with_
     for i in range(1, k + 1):
         tr = f.where(F.col("fold") != i).select(KEY, "cuisine")
         te = f.where(F.col("fold") == i).select(KEY, "cuisine")
-        weights = fit_tfidf(counts, tr, sublinear=True, smooth=True, norm="l2")
+        weights = saved(fit_tfidf(counts, tr, sublinear=True, smooth=True, norm="l2"))
         p = fit_predict_ovr(tr, te, weights).join(te, KEY, "right").persist()
         acc = p.agg(F.avg((F.col("prediction") == F.col("cuisine")).cast("double"))).first()[0]
         rows.append((i, tr.count(), te.count(), float(acc or 0.0)))

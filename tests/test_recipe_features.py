@@ -48,6 +48,16 @@ def test_nystroem_products_are_the_kernel_between_landmarks(spark):
     assert np.allclose(vectors @ vectors.T, np.exp(-1.7 * ((dense[:, None] - dense) ** 2).sum(axis=2)))
 
 
+def test_kernel_values_are_not_shuffled(spark):
+    weights, keys = _tables(spark)
+    landmarks = spark.createDataFrame([(i, i - 1) for i in (1, 2, 3, 4)], "recipe_id long, lm int")
+    found = landmark_features(weights, keys.withColumn("class", F.lit(7)), "recipe_id", landmarks, 1.7, 4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.columns == ["recipe_id", "class", "at", "value"]
+    # Above the kernel values there is no grouping and no join: each recipe's values arise in one place.
+    assert "ArrowEvalPython" in plan and not {"Aggregate", "Join"} & set(plan.split("ArrowEvalPython")[0].replace("[", " ").split())
+
+
 def _random_classes(spark):
     rng = np.random.default_rng(5)
     labels, values = np.arange(240) % 3, rng.normal(0, 1, (240, 6)).round(3)
