@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from quillmark.operators.fitting import feature_blocks
 from quillmark.operators.margins import fit_margins, margin_data, margins, vote
 from quillmark.operators.recipes import landmark_features, nystroem_features, term_features
 from quillmark.plans import recipes, tuning
@@ -58,6 +59,19 @@ def test_kernel_values_are_not_shuffled(spark):
     assert "ArrowEvalPython" in plan and not {"Aggregate", "Join"} & set(plan.split("ArrowEvalPython")[0].replace("[", " ").split())
 
 
+def test_blocks_of_full_rows_keep_values_only(spark):
+    _, values, rows = _random_classes(spark)
+    some = spark.createDataFrame([(3, [0, 2], [1.0, 2.0]), (3, [1, 2], [3.0, 4.0])], "class int, at array<int>, value array<double>").coalesce(1)
+    full, (sparse,) = feature_blocks(rows.coalesce(1)).collect(), feature_blocks(some).collect()
+    assert all(block.entry_places is None for block in full) and sparse.entry_places is not None
+    vectors = np.arange(12.0).reshape(6, 2)
+    for block in full:
+        own = values[block.group::3]
+        assert np.allclose(block.times(vectors), own @ vectors) and np.allclose(block.turned_times(own[:, :2]), own.T @ own[:, :2])
+        assert np.array_equal(own[block.row, block.column], block.values)
+    assert sparse.times(np.eye(3)).tolist() == [[1.0, 0.0, 2.0], [0.0, 3.0, 4.0]]
+
+
 def _random_classes(spark):
     rng = np.random.default_rng(5)
     labels, values = np.arange(240) % 3, rng.normal(0, 1, (240, 6)).round(3)
