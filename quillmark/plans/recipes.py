@@ -188,7 +188,7 @@ def recipe_cuisine_classification(spark: SparkSession, folder: str, out_dir: str
     """Predicted cuisine of every unlabelled recipe (one-vs-rest, RBF approximation),
     also written and checked as submission.csv in ``out_dir`` (a new shared folder by default)."""
     counts, labelled = _classification_inputs(spark, folder)
-    weights = fit_tfidf(counts, labelled, sublinear=True, smooth=True, norm="l2")
+    weights = saved(fit_tfidf(counts, labelled, sublinear=True, smooth=True, norm="l2"))
     unlabelled = _recipes(spark, folder).where(F.col("cuisine").isNull()).select(KEY)
     preds = fit_predict_ovr(labelled, unlabelled, weights)
     out = unlabelled.join(preds, KEY, "left").select(KEY, F.col("prediction").alias("cuisine")).persist()
